@@ -303,3 +303,95 @@ def clean_invoices_cte(as_of: str) -> str:
     from salesflow.operators.standardize import STANDARDIZED_INVOICES_SQL
 
     return f"WITH standardized AS ({STANDARDIZED_INVOICES_SQL}),\n" + CLEAN_INVOICES_SQL.format(as_of=as_of)
+
+
+def rule_hit_counts(flagged: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Per rule: rows hitting it, rows of its quarantine set, whether it rejects.
+
+    One per-key aggregate (partial, so hot keys collapse map-side) followed by
+    a global one; the seven result rows are unpacked from that single row.
+    """
+    rules = list(rules) if rules is not None else invoice_rules()
+    per_key = flagged.groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(hit_column(r.name))).alias(hit_column(r.name)) for r in row_rules(rules)],
+    )
+    totals = per_key.agg(
+        F.sum(F.when(F.col("rows") > 1, F.col("rows"))).alias("dup_rows"),
+        F.count_if(F.col("rows") > 1).alias("dup_keys"),
+        *[F.sum(hit_column(r.name)).alias(hit_column(r.name)) for r in row_rules(rules)],
+    )
+    entries = []
+    for r in rules:
+        hits = F.col("dup_rows") if r.key_level else F.col(hit_column(r.name))
+        quarantined = F.col("dup_keys") if r.key_level else hits
+        entries.append(
+            F.struct(
+                F.lit(r.name).alias("rule"),
+                F.coalesce(hits, F.lit(0)).cast("long").alias("hit_rows"),
+                F.coalesce(quarantined, F.lit(0)).cast("long").alias("quarantine_rows"),
+                F.lit(r.severity != WARN).alias("rejects"),
+            )
+        )
+    return totals.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+
+
+def _standardized_cte() -> str:
+    from salesflow.operators.standardize import STANDARDIZED_INVOICES_SQL
+
+    return f"WITH standardized AS ({STANDARDIZED_INVOICES_SQL}),\n"
+
+
+_COLS = ", ".join(STANDARD_COLUMNS)
+_TEST_AS_OF = "2026-01-01 00:00:00"
+
+# DuckDB SQL: one row per (row, rule hit) over the raw table, test as_of.
+RULE_VIOLATIONS_SQL = _standardized_cte() + f"""
+key_counts AS (SELECT invoice_id, count(*) AS n FROM standardized GROUP BY invoice_id),
+s AS (SELECT st.*, k.n FROM standardized st JOIN key_counts k ON st.invoice_id IS NOT DISTINCT FROM k.invoice_id),
+v AS (
+  SELECT 'null_invoice' AS rule, {_COLS} FROM s WHERE invoice_id IS NULL
+  UNION ALL SELECT 'null_rows', {_COLS} FROM s
+   WHERE product_sku IS NULL OR quantity IS NULL OR invoice_ts IS NULL OR unit_price IS NULL
+      OR customer_id IS NULL OR discount_rate IS NULL OR is_returned IS NULL OR shipment_provider IS NULL
+  UNION ALL SELECT 'duplicate_invoice', {_COLS} FROM s WHERE n > 1
+  UNION ALL SELECT 'wrong_discount', {_COLS} FROM s WHERE discount_rate < 0 OR discount_rate > 1
+  UNION ALL SELECT 'negative_values', {_COLS} FROM s
+   WHERE quantity < 0 OR unit_price < 0 OR discount_rate < 0 OR shipping_cost < 0
+  UNION ALL SELECT 'future_date', {_COLS} FROM s WHERE invoice_ts > TIMESTAMP '{_TEST_AS_OF}'
+  UNION ALL SELECT 'return_consistency', {_COLS} FROM s WHERE is_returned AND quantity >= 0
+)
+"""
+
+RULE_HIT_COUNTS_SQL = RULE_VIOLATIONS_SQL + """
+SELECT r.rule,
+       coalesce(c.hit_rows, 0) AS hit_rows,
+       coalesce(CASE WHEN r.rule = 'duplicate_invoice' THEN c.keys ELSE c.hit_rows END, 0) AS quarantine_rows,
+       r.rule <> 'null_rows' AS rejects
+FROM (VALUES ('null_invoice'), ('null_rows'), ('duplicate_invoice'), ('wrong_discount'),
+             ('negative_values'), ('future_date'), ('return_consistency')) r(rule)
+LEFT JOIN (
+  SELECT rule, count(*) AS hit_rows,
+         count(DISTINCT invoice_id) + max(CASE WHEN invoice_id IS NULL THEN 1 ELSE 0 END) AS keys
+  FROM v GROUP BY rule
+) c ON c.rule = r.rule
+"""
+
+REJECTED_INVOICE_KEYS_SQL = RULE_VIOLATIONS_SQL + """
+SELECT invoice_id, list_sort(list_distinct(list(rule))) AS reasons
+FROM v WHERE rule NOT IN ('null_invoice', 'null_rows')
+GROUP BY invoice_id
+"""
+
+ROW_DISPOSITION_SQL = RULE_VIOLATIONS_SQL + """,
+rejected AS (SELECT DISTINCT invoice_id FROM v WHERE rule NOT IN ('null_invoice', 'null_rows'))
+SELECT invoice_id, source_file, landed_at,
+       CASE WHEN invoice_id IS NULL THEN 'dropped'
+            WHEN EXISTS (SELECT 1 FROM rejected r WHERE r.invoice_id = s.invoice_id) THEN 'rejected'
+            ELSE 'clean' END AS disposition,
+       coalesce(product_sku IS NULL OR quantity IS NULL OR invoice_ts IS NULL OR unit_price IS NULL
+      OR customer_id IS NULL OR discount_rate IS NULL OR is_returned IS NULL OR shipment_provider IS NULL, false)
+       AS warned
+FROM s
+"""
+RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL + "SELECT * FROM v"

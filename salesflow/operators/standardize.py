@@ -116,9 +116,8 @@ def _sql_timestamp(col: str) -> str:
     )
 
 
-# DuckDB SQL over a view ``invoice_raw`` giving the standardized rows plus
-# source_file and landed_at. Tests compare ``standardize`` with it.
-STANDARDIZED_INVOICES_SQL = f"""
+def _standardized_sql(extra: str) -> str:
+    return f"""
 SELECT
   InvoiceNo AS invoice_id,
   StockCode AS product_sku,
@@ -139,8 +138,7 @@ SELECT
   CASE OrderPriority WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 WHEN 'High' THEN 3 ELSE -1 END AS order_priority,
   (p * q) * d + s AS invoice_total,
   (p * q) * (1.0 - d) + s AS net_amount,
-  source_file,
-  landed_at
+  {extra}
 FROM (
   SELECT *,
     {_sql_double("Quantity")} AS q,
@@ -151,4 +149,15 @@ FROM (
 ) parsed
 """
 
+
+# DuckDB SQL over a view ``invoice_raw`` giving the standardized rows plus
+# net_amount, source_file and landed_at. Tests compare ``standardize`` with it.
+STANDARDIZED_INVOICES_SQL = _standardized_sql("source_file, landed_at")
+
+# The same with the converted raw texts alongside, prefixed ``raw_``.
+STANDARDIZED_WITH_RAW_SQL = _standardized_sql(
+    "source_file, landed_at, "
+    + ", ".join(f"{c} AS raw_{c}" for c in ["Quantity", "InvoiceDate", "UnitPrice", "Discount", "ShippingCost", "ReturnStatus", "OrderPriority"])
+)
+
 STANDARD_COLUMN_LIST = ", ".join(STANDARD_COLUMNS)

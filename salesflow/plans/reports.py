@@ -7,9 +7,12 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.operators import summaries
-from salesflow.plans.inputs import clean_rows, standardized_rows
+from salesflow.operators import profiling, quality, summaries
+from salesflow.operators.standardize import standard_columns
+from salesflow.plans.inputs import clean_rows, raw_rows, report_as_of, standardized_rows
+from salesflow.schema import CONVERTED_COLUMNS
 
 
 def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +68,82 @@ def sales_by_channel_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carrier_warehouse_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipments, returns and mean shipping cost per carrier and warehouse, unvalidated."""
     return summaries.carrier_warehouse_returns(standardized_rows(spark, tables_dir))
+
+
+# ---- validation reports -------------------------------------------------
+
+
+def _flagged(spark: SparkSession, tables_dir: str, landing: bool = False):
+
+    rules = quality.invoice_rules()
+    flagged = quality.flag_rows(standardized_rows(spark, tables_dir, landing=landing), report_as_of(spark), rules)
+    return flagged, quality.key_stats(flagged, rules), rules
+
+
+def rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (row, rule) hit with the offending standardized row."""
+    flagged, stats, rules = _flagged(spark, tables_dir)
+    return quality.violations(quality.attach_key_rows(flagged, stats), rules)
+
+
+def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows hitting each rule, rows in each quarantine set, and whether it rejects."""
+    flagged, _stats, rules = _flagged(spark, tables_dir)
+    return quality.rule_hit_counts(flagged, rules)
+
+
+def rejected_invoice_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rejected invoice ids with the sorted names of the rules rejecting each."""
+
+    _flagged_rows, stats, rules = _flagged(spark, tables_dir)
+    return quality.rejected_keys(stats, rules)
+
+
+def row_disposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every landed row: kept, rejected or dropped, and whether it warned."""
+    flagged, stats, _rules = _flagged(spark, tables_dir, landing=True)
+    return quality.dispositions(quality.attach_key_rows(flagged, stats)).select(
+        "invoice_id", "source_file", "landed_at", "disposition", "warned"
+    )
+
+
+# ---- feed profiles ------------------------------------------------------
+
+
+def duplicate_invoice_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated invoice ids with their copies, distinct versions and files."""
+    return profiling.duplicate_invoice_keys(standardized_rows(spark, tables_dir, landing=True))
+
+
+def repeated_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows repeated with identical feed content."""
+    return profiling.repeated_feed_rows(raw_rows(spark, tables_dir))
+
+
+def cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw texts that standardization could not convert, per column and text."""
+    raw = raw_rows(spark, tables_dir)
+    both = raw.select(*standard_columns(), *[F.col(c).alias(f"raw_{c}") for c, _ in CONVERTED_COLUMNS])
+    return profiling.cast_failures(both)
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs, blanks, distinct values and lengths of every text column."""
+    raw = raw_rows(spark, tables_dir)
+    text_cols = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
+    return profiling.column_profile(raw, text_cols)
+
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants of coded values differing only in case or edge spaces."""
+    return profiling.label_variants(raw_rows(spark, tables_dir))
+
+
+def sku_description_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product codes with more than one description form or category."""
+    return profiling.sku_description_conflicts(raw_rows(spark, tables_dir))
+
+
+def late_arrival_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: late, undated and ahead-dated rows, and the longest delay."""
+    return profiling.late_arrival_by_file(standardized_rows(spark, tables_dir, landing=True))
