@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import profiling, quality, summaries
+from salesflow.operators import customers, products, profiling, quality, summaries, timeseries
 from salesflow.operators.standardize import standard_columns
 from salesflow.plans.inputs import clean_rows, raw_rows, report_as_of, standardized_rows
 from salesflow.schema import CONVERTED_COLUMNS
@@ -147,3 +147,99 @@ def sku_description_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 def late_arrival_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: late, undated and ahead-dated rows, and the longest delay."""
     return profiling.late_arrival_by_file(standardized_rows(spark, tables_dir, landing=True))
+
+
+# ---- calendar views -----------------------------------------------------
+
+
+def monthly_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly invoice value with its running total."""
+    return timeseries.monthly_running_total(summaries.sales_by_month(clean_rows(spark, tables_dir)))
+
+
+def category_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of invoice value per category."""
+    return timeseries.category_month_growth(clean_rows(spark, tables_dir))
+
+
+def daily_sales_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily invoice value with its trailing seven-day average."""
+    return timeseries.daily_sales_moving_average(clean_rows(spark, tables_dir))
+
+
+def category_share_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of its month's invoice value."""
+    return timeseries.category_share_of_month(clean_rows(spark, tables_dir))
+
+
+def category_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice value by category and month with subtotals and a grand total."""
+    return timeseries.category_month_rollup(clean_rows(spark, tables_dir))
+
+
+def channel_country_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice value for every combination of sales channel and country."""
+    return timeseries.channel_country_cube(clean_rows(spark, tables_dir))
+
+
+def category_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A year-by-month grid of invoice value per category."""
+    return timeseries.category_month_pivot(clean_rows(spark, tables_dir))
+
+
+# ---- customers and products ---------------------------------------------
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer as of the run date."""
+    return customers.customer_rfm(clean_rows(spark, tables_dir), quality.as_of_column(report_as_of(spark)))
+
+
+def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer table: home country, first and last purchase, invoices, channels."""
+    return customers.customer_dimension(clean_rows(spark, tables_dir))
+
+
+def new_vs_returning_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-time versus returning customers and their value per month."""
+    return customers.new_vs_returning_by_month(clean_rows(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase cohort buying again in later months."""
+    return customers.customer_cohort_retention(clean_rows(spark, tables_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred customers with the greatest invoice value, ties kept."""
+    return customers.top_customers_by_revenue(clean_rows(spark, tables_dir))
+
+
+def top_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products of each month by invoice value, ties kept."""
+    return products.top_products_by_month(clean_rows(spark, tables_dir))
+
+
+def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product table from the feed: usual description and category, first and last sale."""
+    return products.product_dimension(standardized_rows(spark, tables_dir))
+
+
+def invoice_total_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean invoices more than four deviations from their product's mean value."""
+    return products.invoice_total_outliers(clean_rows(spark, tables_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding a large share of clean invoice rows."""
+    return products.heavy_hitter_products(clean_rows(spark, tables_dir))
+
+
+def approx_total_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of invoice value per category."""
+    return products.approx_total_quantiles(clean_rows(spark, tables_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per month."""
+    return products.approx_distinct_customers_by_month(clean_rows(spark, tables_dir))
