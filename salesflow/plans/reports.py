@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import customers, products, profiling, quality, summaries, timeseries
+from salesflow.operators import customers, products, profiling, quality, summaries, timeseries, versions
 from salesflow.operators.standardize import standard_columns
-from salesflow.plans.inputs import clean_rows, raw_rows, report_as_of, standardized_rows
+from salesflow.plans.inputs import PUBLISHED_TABLE, clean_rows, raw_rows, report_as_of, standardized_rows
+from salesflow.session import work_dir
+from salesflow.sinks.files import overwrite_parquet, upsert_parquet
+from salesflow.sources.tables import read_table
 from salesflow.schema import CONVERTED_COLUMNS
 
 
@@ -243,3 +246,31 @@ def approx_total_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct buying customers per month."""
     return products.approx_distinct_customers_by_month(clean_rows(spark, tables_dir))
+
+
+# ---- invoice versions ---------------------------------------------------
+
+
+def latest_invoice_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently landed version of each invoice."""
+    return versions.latest_invoice_version(standardized_rows(spark, tables_dir, landing=True))
+
+
+def invoice_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the invoice version history (replacing it) and return it."""
+    path = work_dir(spark, "invoice_version_history")
+    overwrite_parquet(versions.invoice_version_history(standardized_rows(spark, tables_dir, landing=True)), path)
+    return spark.read.parquet(path)
+
+
+def invoice_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, changed and unchanged clean invoices against the published table."""
+    return versions.invoice_change_set(clean_rows(spark, tables_dir), read_table(spark, tables_dir, PUBLISHED_TABLE))
+
+
+def invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge clean invoices into a working copy of the published table; return it."""
+    target = work_dir(spark, "invoice_published")
+    overwrite_parquet(read_table(spark, tables_dir, PUBLISHED_TABLE), target)
+    upsert_parquet(spark, clean_rows(spark, tables_dir), target, versions.merge_invoices)
+    return spark.read.parquet(target)

@@ -76,3 +76,17 @@ def write_quarantine(
 def read_quarantine(spark: SparkSession, root: str, run_date: str, rule: str) -> DataFrame:
     """One rule's set for one run date."""
     return spark.read.parquet(rule_path(root, run_date, rule))
+
+
+def upsert_parquet(spark: SparkSession, source: DataFrame, target_path: str, merge) -> int:
+    """Merge ``source`` into the Parquet table at ``target_path`` in place.
+
+    ``merge(source, target)`` returns the new table. Its result is
+    checkpointed to the session's (shared) checkpoint folder first, so the
+    rewrite no longer reads the files it replaces and a lost executor
+    recomputes from the checkpoint, not from the half-rewritten target.
+    Returns the table's row count after the merge.
+    """
+    merged = merge(source, spark.read.parquet(target_path)).checkpoint(eager=True)
+    overwrite_parquet(merged, target_path)
+    return spark.read.parquet(target_path).count()
