@@ -350,16 +350,16 @@ RULE_VIOLATIONS_SQL = _standardized_cte() + f"""
 key_counts AS (SELECT invoice_id, count(*) AS n FROM standardized GROUP BY invoice_id),
 s AS (SELECT st.*, k.n FROM standardized st JOIN key_counts k ON st.invoice_id IS NOT DISTINCT FROM k.invoice_id),
 v AS (
-  SELECT 'null_invoice' AS rule, {_COLS} FROM s WHERE invoice_id IS NULL
-  UNION ALL SELECT 'null_rows', {_COLS} FROM s
+  SELECT 'null_invoice' AS rule, {_COLS}, source_file FROM s WHERE invoice_id IS NULL
+  UNION ALL SELECT 'null_rows', {_COLS}, source_file FROM s
    WHERE product_sku IS NULL OR quantity IS NULL OR invoice_ts IS NULL OR unit_price IS NULL
       OR customer_id IS NULL OR discount_rate IS NULL OR is_returned IS NULL OR shipment_provider IS NULL
-  UNION ALL SELECT 'duplicate_invoice', {_COLS} FROM s WHERE n > 1
-  UNION ALL SELECT 'wrong_discount', {_COLS} FROM s WHERE discount_rate < 0 OR discount_rate > 1
-  UNION ALL SELECT 'negative_values', {_COLS} FROM s
+  UNION ALL SELECT 'duplicate_invoice', {_COLS}, source_file FROM s WHERE n > 1
+  UNION ALL SELECT 'wrong_discount', {_COLS}, source_file FROM s WHERE discount_rate < 0 OR discount_rate > 1
+  UNION ALL SELECT 'negative_values', {_COLS}, source_file FROM s
    WHERE quantity < 0 OR unit_price < 0 OR discount_rate < 0 OR shipping_cost < 0
-  UNION ALL SELECT 'future_date', {_COLS} FROM s WHERE invoice_ts > TIMESTAMP '{_TEST_AS_OF}'
-  UNION ALL SELECT 'return_consistency', {_COLS} FROM s WHERE is_returned AND quantity >= 0
+  UNION ALL SELECT 'future_date', {_COLS}, source_file FROM s WHERE invoice_ts > TIMESTAMP '{_TEST_AS_OF}'
+  UNION ALL SELECT 'return_consistency', {_COLS}, source_file FROM s WHERE is_returned AND quantity >= 0
 )
 """
 
@@ -394,4 +394,7 @@ SELECT invoice_id, source_file, landed_at,
        AS warned
 FROM s
 """
-RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL + "SELECT * FROM v"
+RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL + f"SELECT rule, {_COLS} FROM v"
+
+# The clean table a validation job writes, for the test as_of.
+JOB_VALIDATE_SQL = clean_invoices_cte(_TEST_AS_OF) + f"SELECT {_COLS} FROM clean"

@@ -161,3 +161,9 @@ STANDARDIZED_WITH_RAW_SQL = _standardized_sql(
 )
 
 STANDARD_COLUMN_LIST = ", ".join(STANDARD_COLUMNS)
+
+# The standardized table a standardize job writes: the 18 columns only.
+JOB_STANDARDIZE_SQL = f"SELECT {STANDARD_COLUMN_LIST} FROM ({STANDARDIZED_INVOICES_SQL})"
+
+# Standardized rows with their file columns, as the streaming job appends them.
+STREAM_STANDARDIZE_SQL = f"SELECT {STANDARD_COLUMN_LIST}, source_file, landed_at FROM ({STANDARDIZED_INVOICES_SQL})"

@@ -244,3 +244,30 @@ SELECT shipment_provider, warehouse_location, count(*) AS shipments,
        avg(shipping_cost) AS avg_shipping
 FROM standardized GROUP BY shipment_provider, warehouse_location
 """
+
+RETURNS_BY_PRODUCT_UNVALIDATED_SQL = f"""
+WITH standardized AS ({STANDARDIZED_INVOICES_SQL})
+SELECT product_sku, count(*) FILTER (WHERE is_returned) AS returns, count(invoice_id) AS total_orders,
+       CASE WHEN count(invoice_id) > 0
+            THEN (count(*) FILTER (WHERE is_returned)) / count(invoice_id) END AS return_rate
+FROM standardized GROUP BY product_sku
+"""
+
+RETURNS_BY_PRODUCT_EXEMPT_SQL = _CLEAN.replace(
+    "WHERE quantity < 0 OR unit_price < 0",
+    "WHERE (quantity < 0 AND NOT coalesce(is_returned, false)) OR unit_price < 0",
+) + """
+SELECT product_sku, count(*) FILTER (WHERE is_returned) AS returns, count(invoice_id) AS total_orders,
+       CASE WHEN count(invoice_id) > 0
+            THEN (count(*) FILTER (WHERE is_returned)) / count(invoice_id) END AS return_rate
+FROM clean GROUP BY product_sku
+"""
+
+JOB_AGGREGATE_SQL = _CLEAN + """,
+c AS (SELECT *, year(invoice_ts) AS y, month(invoice_ts) AS m FROM clean)
+SELECT 'total_sales_by_category' AS table_name, count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) AS row_count FROM c
+UNION ALL SELECT 'avg_order_by_customer', count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) FROM c
+UNION ALL SELECT 'sales_by_month', (SELECT count(*) FROM (SELECT DISTINCT y, m FROM c)) FROM (SELECT 1)
+UNION ALL SELECT 'sales_by_product', count(DISTINCT product_sku) + max(CASE WHEN product_sku IS NULL THEN 1 ELSE 0 END) FROM c
+UNION ALL SELECT 'returns_by_product', count(DISTINCT product_sku) + max(CASE WHEN product_sku IS NULL THEN 1 ELSE 0 END) FROM c
+"""
