@@ -146,3 +146,26 @@ def daily_run(
     out += [(f"gold.{name}", n) for name, n in aggregate_job(spark, layout.clean, gold_root).items()]
     out += [(f"warehouse.{name}", n) for name, n in publish_job(spark, layout.clean, gold_root, database).items()]
     return out
+
+
+def _job_sql():
+    from salesflow.operators.quality import JOB_VALIDATE_SQL, RULE_HIT_COUNTS_SQL
+    from salesflow.operators.standardize import JOB_STANDARDIZE_SQL
+    from salesflow.operators.summaries import JOB_AGGREGATE_SQL
+
+    quarantine = f"SELECT rule, quarantine_rows AS row_count FROM ({RULE_HIT_COUNTS_SQL})"
+    gold = f"SELECT table_name, row_count FROM ({JOB_AGGREGATE_SQL})"
+    clean = f"SELECT count(*) FROM ({JOB_VALIDATE_SQL})"
+    publish = f"SELECT 'invoices' AS target_table, ({clean}) AS row_count UNION ALL {gold}"
+    daily = (
+        f"SELECT 'standardized' AS dataset, (SELECT count(*) FROM ({JOB_STANDARDIZE_SQL})) AS row_count"
+        f" UNION ALL SELECT 'clean', ({clean})"
+        f" UNION ALL SELECT 'quarantine.' || rule, row_count FROM ({quarantine})"
+        f" UNION ALL SELECT 'gold.' || table_name, row_count FROM ({gold})"
+        f" UNION ALL SELECT 'warehouse.' || target_table, row_count FROM ({publish})"
+    )
+    return quarantine, publish, daily
+
+
+# DuckDB reference SQL for the job reports, test as_of.
+JOB_VALIDATE_RERUN_SQL, JOB_PUBLISH_SQL, JOB_DAILY_RUN_SQL = _job_sql()
