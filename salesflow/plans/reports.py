@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import customers, products, profiling, quality, summaries, timeseries, versions
+from salesflow.operators import baskets, customers, products, profiling, quality, summaries, timeseries, versions
 from salesflow.operators.standardize import standard_columns
 from salesflow.plans.inputs import PUBLISHED_TABLE, clean_rows, raw_rows, report_as_of, standardized_rows
 from salesflow.session import work_dir
@@ -274,3 +274,8 @@ def invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     overwrite_parquet(read_table(spark, tables_dir, PUBLISHED_TABLE), target)
     upsert_parquet(spark, clean_rows(spark, tables_dir), target, versions.merge_invoices)
     return spark.read.parquet(target)
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought by at least one percent of customers (and two)."""
+    return baskets.product_pairs(clean_rows(spark, tables_dir))
