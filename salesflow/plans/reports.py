@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import baskets, customers, products, profiling, quality, summaries, timeseries, versions
+from salesflow.operators import baskets, customers, models, products, profiling, quality, summaries, timeseries, versions
 from salesflow.operators.standardize import standard_columns
 from salesflow.plans.inputs import PUBLISHED_TABLE, clean_rows, raw_rows, report_as_of, standardized_rows
 from salesflow.session import work_dir
@@ -279,3 +279,31 @@ def invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products bought by at least one percent of customers (and two)."""
     return baskets.product_pairs(clean_rows(spark, tables_dir))
+
+
+# ---- learned views --------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five behavioural customer segments by recency, frequency and spend (k-means)."""
+    rfm = customers.customer_rfm(clean_rows(spark, tables_dir), quality.as_of_column(report_as_of(spark)))
+    return models.customer_segments(rfm)
+
+
+def return_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return probability of later invoices from a model trained on earlier ones."""
+    return models.return_propensity(
+        standardized_rows(spark, tables_dir),
+        quality.as_of_column(report_as_of(spark)),
+        quality.as_of_column(spark.conf.get("salesflow.train_before", "2025-07-01 00:00:00")),
+    )
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per category for the next quarter after the run date."""
+    return models.demand_forecast(clean_rows(spark, tables_dir), quality.as_of_column(report_as_of(spark)))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommended products per customer from purchase history (ALS)."""
+    return models.product_recommendations(clean_rows(spark, tables_dir))
