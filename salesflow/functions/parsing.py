@@ -60,21 +60,20 @@ def to_int_truncated(text: Column) -> Column:
 def to_utc_timestamp(text: Column) -> Column:
     """Read ``YYYY-MM-DD[( |T)HH:MM[:SS[.f]]]`` as a UTC instant; else NULL.
 
-    The text is normalized to an ISO form with an explicit ``Z`` zone, so the
-    result does not depend on the session time zone. Impossible dates and
-    times (month 13, February 30, minute 61) give NULL.
+    One pattern test gates the text; Spark's zone-free ``timestamp_ntz``
+    cast then reads it (impossible dates and times such as month 13,
+    February 30 or minute 61 give NULL), and the epoch is computed from the
+    date and time-of-day parts, so the result never depends on the session
+    time zone, daylight-saving gaps included.
     """
-    date = F.regexp_extract(text, TIMESTAMP_PATTERN, 1)
-    hm = F.regexp_extract(text, TIMESTAMP_PATTERN, 2)
-    sec = F.regexp_extract(text, TIMESTAMP_PATTERN, 3)
-    iso = F.concat(
-        date,
-        F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.lit("Z"),
+    ntz = F.when(text.rlike(TIMESTAMP_PATTERN), text).try_cast("timestamp_ntz")
+    day_micros = F.unix_date(F.to_date(ntz)).cast("long") * F.lit(86_400_000_000)
+    time_micros = (
+        F.hour(ntz).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ntz).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), ntz) * F.lit(1_000_000)).cast("long")
     )
-    return F.when(text.rlike(TIMESTAMP_PATTERN), iso).try_cast("timestamp")
+    return F.timestamp_micros(day_micros + time_micros)
 
 
 def decode_return_flag(text: Column) -> Column:
