@@ -15,6 +15,10 @@ catalogue) produce a quadratic number of rows in one task. Instead:
    algebra computes it). Each block emits every co-bought pair once, with
    its count, so the shuffle carries at most one row per pair and block.
 3. The per-block counts are summed by pair and filtered by the threshold.
+
+The narrow (customer, product) table is checkpointed once to the shared
+checkpoint folder, so the counts that size the blocks do not recompute the
+upstream validation.
 """
 
 from __future__ import annotations
@@ -56,6 +60,7 @@ def product_pairs(df: DataFrame, min_share: float = 0.01, min_customers_floor: i
         df.where(F.col("customer_id").isNotNull() & F.col("product_sku").isNotNull())
         .select("customer_id", "product_sku")
         .distinct()
+        .checkpoint()
     )
     n_customers = baskets.select("customer_id").distinct().count()
     threshold = max(min_customers_floor, math.ceil(min_share * n_customers))
