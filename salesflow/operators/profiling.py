@@ -18,9 +18,20 @@ from salesflow.schema import CODED_FEED_COLUMNS, CONVERTED_COLUMNS, FEED_COLUMNS
 
 def duplicate_invoice_keys(std_with_files: DataFrame) -> DataFrame:
     """Invoice ids on two or more rows (NULL is one value): copies, distinct
-    versions over the 18 standardized columns, and distinct landed files."""
+    versions over the 18 standardized columns, and distinct landed files.
+
+    A narrow per-key count finds the repeated ids first; only their rows (and
+    rows without an id) reach the two distinct counts, whose plan expands
+    each row once per distinct aggregate.
+    """
+    repeated = (
+        std_with_files.groupBy("invoice_id").count().where(F.col("count") > 1).select("invoice_id")
+    )
+    candidates = std_with_files.where(F.col("invoice_id").isNull()).unionByName(
+        std_with_files.join(repeated, "invoice_id", "left_semi")
+    )
     return (
-        std_with_files.groupBy("invoice_id")
+        candidates.groupBy("invoice_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct(F.struct(*STANDARD_COLUMNS)).alias("distinct_rows"),

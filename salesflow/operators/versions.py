@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.functions.calendar import utc_month_start
 from salesflow.schema import STANDARD_COLUMNS
 
 
@@ -73,12 +74,23 @@ def merge_invoices(source: DataFrame, target: DataFrame) -> DataFrame:
     Source rows replace target rows with the same id or are added; every
     other target row is kept; nothing is deleted. The plan is one anti join
     and a union, so merging the same source twice gives the same table.
+    Columns of the target beyond the 18 (such as a partition column) are
+    kept, and must also be present in the source.
     """
-    src = source.select(*STANDARD_COLUMNS)
-    kept = target.select(*STANDARD_COLUMNS).join(src.select("invoice_id"), "invoice_id", "left_anti")
+    cols = STANDARD_COLUMNS + [c for c in target.columns if c not in STANDARD_COLUMNS]
+    src = source.select(*cols)
+    kept = target.select(*cols).join(src.select("invoice_id"), "invoice_id", "left_anti")
     return src.unionByName(kept)
 
 
+def with_invoice_month(df: DataFrame) -> DataFrame:
+    """Add ``invoice_month`` ('YYYY-MM' in UTC, 'none' without a date): the
+    partition column of a merged invoice table, so that a merge rewrites only
+    the months it touches."""
+    month = F.date_format(utc_month_start(F.col("invoice_ts")), "yyyy-MM")
+    return df.withColumn("invoice_month", F.coalesce(month, F.lit("none")))
+
+
 def _std_cte() -> str:
     from salesflow.operators.standardize import STANDARDIZED_INVOICES_SQL
 

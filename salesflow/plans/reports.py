@@ -15,7 +15,7 @@ from salesflow.plans.inputs import PUBLISHED_TABLE, clean_rows, raw_rows, report
 from salesflow.session import work_dir
 from salesflow.sinks.files import overwrite_parquet, upsert_parquet
 from salesflow.sources.tables import read_table
-from salesflow.schema import CONVERTED_COLUMNS
+from salesflow.schema import CONVERTED_COLUMNS, STANDARD_COLUMNS
 
 
 def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,11 +269,14 @@ def invoice_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge clean invoices into a working copy of the published table; return it."""
+    """Merge clean invoices into a month-partitioned working copy of the
+    published table; return the table after the merge."""
     target = work_dir(spark, "invoice_published")
-    overwrite_parquet(read_table(spark, tables_dir, PUBLISHED_TABLE), target)
-    upsert_parquet(spark, clean_rows(spark, tables_dir), target, versions.merge_invoices)
-    return spark.read.parquet(target)
+    published = versions.with_invoice_month(read_table(spark, tables_dir, PUBLISHED_TABLE))
+    overwrite_parquet(published, target, partition_by=["invoice_month"])
+    source = versions.with_invoice_month(clean_rows(spark, tables_dir))
+    upsert_parquet(spark, source, target, versions.merge_invoices, partition_col="invoice_month")
+    return spark.read.parquet(target).select(*STANDARD_COLUMNS)
 
 
 def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

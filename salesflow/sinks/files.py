@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -78,15 +79,44 @@ def read_quarantine(spark: SparkSession, root: str, run_date: str, rule: str) ->
     return spark.read.parquet(rule_path(root, run_date, rule))
 
 
-def upsert_parquet(spark: SparkSession, source: DataFrame, target_path: str, merge) -> int:
+def upsert_parquet(
+    spark: SparkSession,
+    source: DataFrame,
+    target_path: str,
+    merge,
+    key: str = "invoice_id",
+    partition_col: str | None = None,
+) -> int:
     """Merge ``source`` into the Parquet table at ``target_path`` in place.
 
-    ``merge(source, target)`` returns the new table. Its result is
-    checkpointed to the session's (shared) checkpoint folder first, so the
-    rewrite no longer reads the files it replaces and a lost executor
-    recomputes from the checkpoint, not from the half-rewritten target.
-    Returns the table's row count after the merge.
+    ``merge(source, target)`` returns the merged rows. Without
+    ``partition_col`` the whole table is rewritten. With it (the target is
+    partitioned by that column, which ``source`` also carries), only the
+    partitions the merge touches are rewritten: those of the source rows and
+    those holding target rows whose key the source replaces. They are found
+    from a key-only scan of the target, read with partition pruning, merged,
+    and replaced with a dynamic partition overwrite; all other partitions
+    are never read or written.
+
+    The merged rows are checkpointed to the session's (shared) checkpoint
+    folder first, so the rewrite no longer reads the files it replaces and a
+    lost executor recomputes from the checkpoint. Returns the table's row
+    count after the merge.
     """
-    merged = merge(source, spark.read.parquet(target_path)).checkpoint(eager=True)
-    overwrite_parquet(merged, target_path)
+    target = spark.read.parquet(target_path)
+    if partition_col is None:
+        merged = merge(source, target).checkpoint(eager=True)
+        overwrite_parquet(merged, target_path)
+        return spark.read.parquet(target_path).count()
+    replaced = target.select(key, partition_col).join(source.select(key), key, "left_semi")
+    touched = source.select(partition_col).unionByName(replaced.select(partition_col)).distinct()
+    parts = [r[0] for r in touched.collect()]  # one value per partition, bounded by the layout
+    affected = target.where(F.col(partition_col).isin(parts))
+    merged = merge(source, affected).select(*target.columns).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(target_path)
+    )
     return spark.read.parquet(target_path).count()

@@ -75,3 +75,25 @@ def test_upsert_is_idempotent(spark, scratch):
     assert n1 == n2 == 9
     assert sorted(spark.read.parquet(target).collect(), key=str) == first
     assert spark.read.parquet(target).where("invoice_id = 'A01'").first().quantity == 2
+
+
+def test_partitioned_upsert_rewrites_only_touched_months(spark, scratch):
+    from salesflow.operators.standardize import standardize
+
+    clean = versions.with_invoice_month(quality.validate(standardize(golden_raw(spark)), GOLDEN_AS_OF))
+    target = os.path.join(scratch, "by_month")
+    overwrite_parquet(clean.where("invoice_id <> 'A06'"), target, partition_by=["invoice_month"])
+    before = {p: sorted(os.listdir(os.path.join(target, p))) for p in os.listdir(target) if p.startswith("invoice_month=")}
+    # A06 is new (June); A02 (January) changes quantity.
+    source = clean.where("invoice_id = 'A06'").unionByName(
+        clean.where("invoice_id = 'A02'").withColumn("quantity", F.lit(7))
+    )
+    n = upsert_parquet(spark, source, target, versions.merge_invoices, partition_col="invoice_month")
+    out = spark.read.parquet(target)
+    assert n == out.count() == clean.count()
+    assert out.where("invoice_id = 'A02'").first().quantity == 7
+    after = {p: sorted(os.listdir(os.path.join(target, p))) for p in os.listdir(target) if p.startswith("invoice_month=")}
+    assert after["invoice_month=2024-02"] == before["invoice_month=2024-02"]
+    assert after["invoice_month=none"] == before["invoice_month=none"]
+    assert after["invoice_month=2024-01"] != before["invoice_month=2024-01"]
+    assert "invoice_month=2024-06" in after
