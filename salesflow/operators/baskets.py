@@ -107,7 +107,7 @@ def _clean_cte() -> str:
     return clean_invoices_cte("2026-01-01 00:00:00") + ",\n"
 
 
-# DuckDB reference SQL (a plain self-join, fine at test scale), test as_of.
+# DuckDB cross-check SQL (a plain self-join, fine at test scale), test as_of.
 PRODUCT_PAIRS_SQL = _clean_cte() + """
 b AS (SELECT DISTINCT customer_id, product_sku FROM clean WHERE customer_id IS NOT NULL AND product_sku IS NOT NULL),
 n AS (SELECT count(DISTINCT customer_id) AS n FROM b)

@@ -138,7 +138,7 @@ def _clean_cte() -> str:
     return clean_invoices_cte("2026-01-01 00:00:00") + ",\n"
 
 
-# DuckDB reference SQL over the raw table, test as_of.
+# DuckDB cross-check SQL over the raw table, test as_of.
 CUSTOMER_RFM_SQL = _clean_cte() + """
 x AS (SELECT 1)
 SELECT customer_id, max(invoice_ts) AS last_purchase,

@@ -149,7 +149,7 @@ def _std_cte() -> str:
     return f"WITH standardized AS ({STANDARDIZED_INVOICES_SQL}),\n"
 
 
-# DuckDB reference SQL over the raw table, test as_of.
+# DuckDB cross-check SQL over the raw table, test as_of.
 PRODUCT_DIMENSION_SQL = _std_cte() + """
 s AS (SELECT *, nullif(regexp_replace(product_description, '^\\s+|\\s+$', '', 'g'), '') AS form
       FROM standardized WHERE product_sku IS NOT NULL),

@@ -157,7 +157,7 @@ def _std_cte() -> str:
 _STD = ", ".join(STANDARD_COLUMNS)
 _FEED = ", ".join(FEED_COLUMNS)
 
-# DuckDB reference SQL over the raw table.
+# DuckDB cross-check SQL over the raw table.
 DUPLICATE_INVOICE_KEYS_SQL = _std_cte() + f"""
 SELECT invoice_id, count(*) AS copies, count(DISTINCT ({_STD})) AS distinct_rows,
        count(DISTINCT source_file) AS files

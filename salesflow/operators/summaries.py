@@ -187,7 +187,7 @@ def split_gold(grouped: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# DuckDB reference SQL, over views of the raw tables, for the test as_of.
+# DuckDB cross-check SQL, over views of the raw tables, for the test as_of.
 TEST_AS_OF = "2026-01-01 00:00:00"
 _CLEAN = clean_invoices_cte(TEST_AS_OF)
 

@@ -138,7 +138,7 @@ def _clean_cte() -> str:
 
 _MONTHLY = "c AS (SELECT *, CAST(year(invoice_ts) AS INTEGER) AS year, CAST(month(invoice_ts) AS INTEGER) AS month FROM clean)\n"
 
-# DuckDB reference SQL over the raw table, test as_of.
+# DuckDB cross-check SQL over the raw table, test as_of.
 MONTHLY_RUNNING_TOTAL_SQL = _clean_cte() + _MONTHLY + """,
 m AS (SELECT year, month, sum(invoice_total) AS monthly_sales FROM c WHERE year IS NOT NULL GROUP BY 1, 2)
 SELECT year, month, monthly_sales,

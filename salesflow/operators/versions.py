@@ -105,7 +105,7 @@ def _clean_cte() -> str:
 
 _C = ", ".join(STANDARD_COLUMNS)
 
-# DuckDB reference SQL over the raw and published tables, test as_of.
+# DuckDB cross-check SQL over the raw and published tables, test as_of.
 LATEST_INVOICE_VERSION_SQL = _std_cte() + f"""
 k AS (SELECT * FROM standardized WHERE invoice_id IS NOT NULL),
 s AS (SELECT invoice_id, max(landed_at) AS latest, count(DISTINCT landed_at) AS versions FROM k GROUP BY 1)

@@ -167,5 +167,5 @@ def _job_sql():
     return quarantine, publish, daily
 
 
-# DuckDB reference SQL for the job reports, test as_of.
+# DuckDB cross-check SQL for the job reports, test as_of.
 JOB_VALIDATE_RERUN_SQL, JOB_PUBLISH_SQL, JOB_DAILY_RUN_SQL = _job_sql()

@@ -190,7 +190,7 @@ def _std_sql() -> str:
     return STANDARDIZED_INVOICES_SQL
 
 
-# DuckDB reference SQL for the final results of the streams, test as_of.
+# DuckDB cross-check SQL for the final results of the streams, test as_of.
 STREAM_SALES_BY_MONTH_SQL = f"""
 WITH s AS ({_std_sql()}),
 r AS (SELECT CAST(year(invoice_ts) AS INTEGER) AS year, CAST(month(invoice_ts) AS INTEGER) AS month, invoice_total,

@@ -1,4 +1,4 @@
-"""Comparison of query results with reference results, order-free."""
+"""Comparison of query results with cross-check results, order-free."""
 
 from __future__ import annotations
 

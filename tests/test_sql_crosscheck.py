@@ -1,4 +1,4 @@
-"""Each report against its DuckDB reference SQL over the same tables."""
+"""Each report against its DuckDB cross-check SQL over the same tables."""
 
 import pytest
 
