@@ -181,3 +181,51 @@ SELECT c.invoice_id, c.product_sku, c.invoice_total, s.product_mean, s.product_s
 FROM c JOIN s USING (product_sku)
 WHERE abs(c.invoice_total - s.product_mean) > 4 * s.product_stddev
 """
+
+
+def price_changes_by_product(df: DataFrame) -> DataFrame:
+    """Per product: distinct unit prices, lowest and highest, and the first and
+    last price by invoice time (ties to the lower price), with the change.
+
+    Rows with NULL or NaN price, or without a date, are left out. One
+    aggregate per product; ``min_by``/``max_by`` keep only one candidate per
+    product and task, so a best-selling product costs no more than others.
+    """
+    base = df.where(
+        F.col("product_sku").isNotNull()
+        & F.col("invoice_ts").isNotNull()
+        & F.col("unit_price").isNotNull()
+        & ~F.isnan("unit_price")
+    )
+    first_key = F.struct(F.col("invoice_ts"), F.col("unit_price"))
+    last_key = F.struct(F.col("invoice_ts"), -F.col("unit_price"))
+    return (
+        base.groupBy("product_sku")
+        .agg(
+            F.countDistinct("unit_price").alias("prices"),
+            F.min("unit_price").alias("min_price"),
+            F.max("unit_price").alias("max_price"),
+            F.min_by("unit_price", first_key).alias("first_price"),
+            F.max_by("unit_price", last_key).alias("last_price"),
+        )
+        .withColumn(
+            "change",
+            F.when(
+                F.col("first_price") != 0,
+                (F.col("last_price") - F.col("first_price")).cast("double") / F.col("first_price"),
+            ),
+        )
+    )
+
+
+PRICE_CHANGES_BY_PRODUCT_SQL = _clean_cte() + """
+p AS (SELECT * FROM clean WHERE product_sku IS NOT NULL AND invoice_ts IS NOT NULL
+      AND unit_price IS NOT NULL AND NOT isnan(unit_price))
+SELECT product_sku, count(DISTINCT unit_price) AS prices, min(unit_price) AS min_price, max(unit_price) AS max_price,
+       arg_min(unit_price, (invoice_ts, unit_price)) AS first_price,
+       arg_max(unit_price, (invoice_ts, -unit_price)) AS last_price,
+       CASE WHEN arg_min(unit_price, (invoice_ts, unit_price)) <> 0
+            THEN (CAST(arg_max(unit_price, (invoice_ts, -unit_price)) AS DOUBLE)
+                  - arg_min(unit_price, (invoice_ts, unit_price))) / arg_min(unit_price, (invoice_ts, unit_price)) END AS change
+FROM p GROUP BY product_sku
+"""

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.functions.calendar import utc_date
+from salesflow.operators.quality import hit_column
 from salesflow.schema import CODED_FEED_COLUMNS, CONVERTED_COLUMNS, FEED_COLUMNS, STANDARD_COLUMNS
 
 
@@ -219,3 +221,52 @@ SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE invoice_ts IS NULL)
            THEN epoch(landed_at) / 3600.0 - epoch(CAST(invoice_ts AS TIMESTAMPTZ)) / 3600.0 END) AS max_delay_hours
 FROM standardized GROUP BY source_file
 """
+
+
+def rule_hits_by_landing_day(flagged_with_landing: DataFrame, rules) -> DataFrame:
+    """Per UTC landing day and row rule: rows landed that day, hits and their share.
+
+    Expects ``flag_rows`` output with ``landed_at``. A day's rows and every
+    rule's hits come from one aggregate per day; the rules are then unpacked
+    into rows, so each day yields one row per rule (zero hits included).
+    """
+    day = utc_date(F.col("landed_at")).alias("landing_date")
+    per_day = flagged_with_landing.groupBy(day).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(hit_column(r.name))).alias(r.name) for r in rules],
+    )
+    entries = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.col(r.name).alias("hits")) for r in rules])
+    return per_day.select("landing_date", "rows", F.explode(entries).alias("e")).select(
+        "landing_date",
+        "e.rule",
+        "rows",
+        "e.hits",
+        (F.col("e.hits") / F.col("rows")).alias("share"),
+    )
+
+
+def _rule_hits_by_landing_day_sql() -> str:
+    from salesflow.operators.standardize import STANDARDIZED_INVOICES_SQL
+
+    flags = {
+        "null_invoice": "invoice_id IS NULL",
+        "null_rows": "product_sku IS NULL OR quantity IS NULL OR invoice_ts IS NULL OR unit_price IS NULL"
+        " OR customer_id IS NULL OR discount_rate IS NULL OR is_returned IS NULL OR shipment_provider IS NULL",
+        "wrong_discount": "discount_rate < 0 OR discount_rate > 1",
+        "negative_values": "quantity < 0 OR unit_price < 0 OR discount_rate < 0 OR shipping_cost < 0",
+        "future_date": "invoice_ts > TIMESTAMP '2026-01-01 00:00:00'",
+        "return_consistency": "is_returned AND quantity >= 0",
+    }
+    cols = ",\n  ".join(f"coalesce({cond}, false) AS {name}" for name, cond in flags.items())
+    parts = "\nUNION ALL\n".join(
+        f"SELECT landing_date, '{name}' AS rule, count(*) AS rows, count(*) FILTER (WHERE {name}) AS hits,"
+        f" (count(*) FILTER (WHERE {name})) / count(*) AS share FROM f GROUP BY landing_date"
+        for name in flags
+    )
+    return (
+        f"WITH s AS ({STANDARDIZED_INVOICES_SQL}),\n"
+        f"f AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_date,\n  {cols}\nFROM s)\n{parts}"
+    )
+
+
+RULE_HITS_BY_LANDING_DAY_SQL = _rule_hits_by_landing_day_sql()

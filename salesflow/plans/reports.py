@@ -310,3 +310,18 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten recommended products per customer from purchase history (ALS)."""
     return models.product_recommendations(clean_rows(spark, tables_dir))
+
+
+# ---- monitoring -------------------------------------------------------------
+
+
+def rule_hits_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day and row rule: rows landed, hits and their share."""
+    rules = quality.row_rules(quality.invoice_rules())
+    flagged = quality.flag_rows(standardized_rows(spark, tables_dir, landing=True), report_as_of(spark), rules)
+    return profiling.rule_hits_by_landing_day(flagged, rules)
+
+
+def price_changes_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: distinct prices, range, and first-to-last price change."""
+    return products.price_changes_by_product(clean_rows(spark, tables_dir))

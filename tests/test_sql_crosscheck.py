@@ -55,6 +55,8 @@ PAIRS = {
     "job_aggregate": (job_reports.job_aggregate, summaries.JOB_AGGREGATE_SQL),
     "job_publish": (job_reports.job_publish, plan_jobs.JOB_PUBLISH_SQL),
     "job_daily_run": (job_reports.job_daily_run, plan_jobs.JOB_DAILY_RUN_SQL),
+    "rule_hits_by_landing_day": (reports.rule_hits_by_landing_day, profiling.RULE_HITS_BY_LANDING_DAY_SQL),
+    "price_changes_by_product": (reports.price_changes_by_product, products.PRICE_CHANGES_BY_PRODUCT_SQL),
 }
 
 # A handful also run one scale up, where the dirty-value mix is richer.
