@@ -221,26 +221,23 @@ def validate(
 def attach_key_rows(flagged: DataFrame, stats: DataFrame) -> DataFrame:
     """Add each row's key statistics (``key_rows``, ``key_rejected``).
 
-    Keyed rows take an equi-join on invoice_id. Rows with a NULL key are
-    matched to the single NULL-key statistic through a broadcast of that one
-    row, so they never gather in one shuffle partition.
+    Keyed rows take an equi-join on invoice_id. Rows with a NULL key all
+    share one statistic, which enters as two scalar subqueries (evaluated
+    once, then used as constants), so those rows never gather in one
+    shuffle partition and need no join at all.
     """
     keyed_stats = stats.where(F.col("invoice_id").isNotNull()).select(
         "invoice_id",
         F.col("rows").alias("key_rows"),
         ((F.col("rows") > 1) | F.col("any_reject")).alias("key_rejected"),
     )
-    null_stats = stats.where(F.col("invoice_id").isNull()).select(
-        F.col("rows").alias("key_rows"),
-        ((F.col("rows") > 1) | F.col("any_reject")).alias("key_rejected"),
-        F.lit(True).alias("_null_key"),
-    )
+    null_key = stats.where(F.col("invoice_id").isNull())
     keyed = flagged.where(F.col("invoice_id").isNotNull()).join(keyed_stats, "invoice_id", "left")
-    unkeyed = (
-        flagged.where(F.col("invoice_id").isNull())
-        .withColumn("_null_key", F.lit(True))
-        .join(F.broadcast(null_stats), "_null_key", "left")
-        .drop("_null_key")
+    unkeyed = flagged.where(F.col("invoice_id").isNull()).withColumns(
+        {
+            "key_rows": null_key.agg(F.max("rows")).scalar(),
+            "key_rejected": null_key.agg(F.max((F.col("rows") > 1) | F.col("any_reject"))).scalar(),
+        }
     )
     return keyed.unionByName(unkeyed)
 
