@@ -102,14 +102,13 @@ def heavy_hitter_products(df: DataFrame, threshold: float = 0.0015) -> DataFrame
 
     One scan: per-product counts combine map-side (each task keeps one
     counter per product it sees, like a frequent-items summary without
-    eviction), the total comes from the same pass through a window over the
-    small per-product table. Shares are exact, so any threshold between the
-    reporting bounds is safe.
+    eviction); the total is a scalar subquery over those counts. Shares are
+    exact, so any threshold between the reporting bounds is safe.
     """
     counts = df.where(F.col("product_sku").isNotNull()).groupBy("product_sku").agg(
         F.count(F.lit(1)).alias("n")
     )
-    total = F.sum("n").over(Window.partitionBy())
+    total = counts.agg(F.sum("n")).scalar()
     share = (F.col("n") / total).alias("est_share")
     return counts.select("product_sku", share).where(F.col("est_share") >= threshold)
 

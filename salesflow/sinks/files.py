@@ -57,7 +57,11 @@ def write_quarantine(
     """
     date_dir = run_date_path(root, run_date)
     row_rules = [r for r in rule_names if r not in key_sets]
-    overwrite_parquet(violations.where(violations.rule.isin(row_rules)), date_dir, partition_by=["rule"])
+    # Rebalancing by rule lets adaptive execution cut each rule's rows into
+    # advisory-sized partitions, so a rule folder gets a few full files
+    # rather than one small file per input task.
+    hits = violations.where(violations.rule.isin(row_rules)).hint("rebalance", "rule")
+    overwrite_parquet(hits, date_dir, partition_by=["rule"])
     counts = {r: 0 for r in rule_names}
     try:
         written = spark.read.option("basePath", date_dir).parquet(date_dir).groupBy("rule").count().collect()
