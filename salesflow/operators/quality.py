@@ -395,3 +395,38 @@ RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL + f"SELECT rule, {_COLS} FROM v"
 
 # The clean table a validation job writes, for the test as_of.
 JOB_VALIDATE_SQL = clean_invoices_cte(_TEST_AS_OF) + f"SELECT {_COLS} FROM clean"
+
+
+def rejected_key_list(flagged: DataFrame, stats: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Rejected keys with repeats: each repeated key once, plus the key of every
+    row hit by a rejecting row rule (one entry per hit)."""
+    rules = list(rules) if rules is not None else invoice_rules()
+    parts = []
+    for r in rules:
+        if r.severity != REJECT:
+            continue
+        if r.key_level:
+            parts.append(duplicate_keys(stats))
+        else:
+            parts.append(flagged.where(F.col(hit_column(r.name))).select("invoice_id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def distinct_keys(keys: DataFrame) -> DataFrame:
+    """Distinct keys of a key list (a NULL key stays, once)."""
+    return keys.distinct()
+
+
+def exclude_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows with a key that is not in ``keys`` (an anti join; NULL keys dropped).
+
+    For key lists from outside the rule set, such as a list of disputed
+    invoices. Spark broadcasts the key list when it has measured it small,
+    and otherwise shuffles both sides.
+    """
+    return df.where(F.col("invoice_id").isNotNull()).join(
+        keys.where(F.col("invoice_id").isNotNull()), "invoice_id", "left_anti"
+    )

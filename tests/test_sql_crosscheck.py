@@ -3,7 +3,7 @@
 import pytest
 
 from salesflow.operators import baskets, customers, products, profiling, quality, standardize, summaries, timeseries, versions
-from salesflow.plans import job_reports, reports
+from salesflow.plans import job_reports, operator_reports, reports
 from salesflow.plans import jobs as plan_jobs
 from tests.frames import assert_same_rows, duck_rows, spark_rows
 
@@ -59,6 +59,13 @@ PAIRS = {
     "price_changes_by_product": (reports.price_changes_by_product, products.PRICE_CHANGES_BY_PRODUCT_SQL),
 }
 
+BLOCKS = ["parquet_scan", "parquet_overwrite", "quarantine_sink", "table_truncate_load", "rename_project",
+          "cast_integer", "cast_timestamp", "cast_float", "decode_return_flag", "encode_priority", "invoice_total",
+          "calendar_parts", "standardize", "rule_null_key", "rule_required", "rule_discount_range",
+          "rule_negative_values", "rule_future_date", "rule_return_consistency", "rule_duplicate_key",
+          "drop_null_keys", "rejected_keys_union", "rejected_keys_distinct", "exclude_rejected"]
+PAIRS.update({f"block_{b}": (getattr(operator_reports, b), getattr(operator_reports, f"{b.upper()}_SQL")) for b in BLOCKS})
+
 # A handful also run one scale up, where the dirty-value mix is richer.
 MID = ["sales_by_month", "rule_violations", "row_disposition", "cast_failures", "customer_dimension",
        "product_pairs", "invoice_change_set", "job_validate"]
