@@ -30,6 +30,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import checkpoint_dir
+
 # Cells of one block's dense customer × product matrix (float32: 64 MB).
 BLOCK_CELLS = 16_000_000
 
@@ -56,6 +58,7 @@ def product_pairs(df: DataFrame, min_share: float = 0.01, min_customers_floor: i
     product_a < product_b (binary text order), customers and support.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     baskets = (
         df.where(F.col("customer_id").isNotNull() & F.col("product_sku").isNotNull())
         .select("customer_id", "product_sku")

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from salesflow.session import checkpoint_dir
+
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the dataset at ``path`` with ``df``."""
@@ -107,6 +109,7 @@ def upsert_parquet(
     lost executor recomputes from the checkpoint. Returns the table's row
     count after the merge.
     """
+    checkpoint_dir(spark)
     target = spark.read.parquet(target_path)
     if partition_col is None:
         merged = merge(source, target).checkpoint(eager=True)
