@@ -11,7 +11,8 @@ never reprocesses one, so a stopped job resumes where it stopped.
   number of copies) in Spark's state store and writes every batch's changed
   keys to an update log, one folder per batch id; replaying a batch rewrites
   the same folder, so the log is exactly-once. ``read_update_log`` resolves
-  the latest value per key with one aggregation.
+  the latest value per key with one aggregation, starting from the newest
+  snapshot that ``compact_update_log`` wrote.
 * ``sales_by_month_stream`` counts on-time and late rows per calendar month,
   where a row is late when it lands more than a week after its month ends;
   a month is emitted once the landing clock passes its close.
@@ -26,11 +27,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from salesflow.functions.calendar import utc_month, utc_month_start, utc_year
 from salesflow.operators import quality
 from salesflow.operators.standardize import standardize
 from salesflow.schema import LANDING_COLUMNS, STANDARD_COLUMNS
+from salesflow.sinks.files import overwrite_parquet
 
 
 def landed_stream(
@@ -78,14 +81,56 @@ def _log_batch(path: str):
     return write
 
 
+def _base_root(path: str) -> str:
+    return path.rstrip("/") + "_base"
+
+
+def _latest_base(spark: SparkSession, path: str) -> int | None:
+    """The newest compacted snapshot's batch id, if any (one value per compaction)."""
+    try:
+        ids = spark.read.parquet(_base_root(path)).select("upto").distinct().collect()
+    except AnalysisException:  # never compacted
+        return None
+    return max(r["upto"] for r in ids) if ids else None
+
+
 def read_update_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key of an update log written by these streaming jobs."""
+    """Latest row per key of an update log written by these streaming jobs.
+
+    Reads the newest compacted snapshot (if any) and only the batches after
+    it (partition pruning on ``batch_id``), then keeps each key's row from
+    the latest batch with one aggregation.
+    """
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    base_id = _latest_base(spark, path)
+    if base_id is not None:
+        base = (
+            spark.read.parquet(_base_root(path))
+            .where(F.col("upto") == base_id)
+            .withColumnRenamed("upto", "batch_id")
+            .select(*log.columns)
+        )
+        log = base.unionByName(log.where(F.col("batch_id") > base_id))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_update_log(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
+    """Write the resolved log up to its newest batch as a snapshot; returns that batch id.
+
+    The snapshot goes to a new folder ``<log>_base/upto=<batch id>``; batch
+    folders are left in place (a retention job may remove those at or below
+    the snapshot), and readers start from the newest snapshot. Run it while
+    the stream is stopped, or on a schedule between batches.
+    """
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_base(spark, path):
+        return upto  # nothing new since the last snapshot
+    overwrite_parquet(read_update_log(spark, path, keys), f"{_base_root(path)}/upto={upto}")
+    return upto
+
+
 def first_invoice_stream(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
     """Keep the first landed row of each invoice and count its copies.
 

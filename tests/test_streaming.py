@@ -98,3 +98,22 @@ def test_rule_counts_by_file(spark, scratch, landing):
         .groupBy("source_file", "rule").agg(F.count(F.lit(1)).alias("hits"))
     )
     assert got == _sorted(exp, ["source_file", "rule", "hits"])
+
+
+def test_compacted_log_reads_the_same(spark, scratch, landing):
+    names = sorted({r[-2] for r in golden_rows()})
+    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    _land(landing, names[:2])
+    jobs.first_invoice_stream(_stream(spark, landing), log, ckpt).awaitTermination()
+    before = jobs.read_update_log(spark, log, ["invoice_id"])
+    cols = before.columns
+    expected_mid = spark_rows(before.select(*cols))
+    upto = jobs.compact_update_log(spark, log, ["invoice_id"])
+    assert jobs.compact_update_log(spark, log, ["invoice_id"]) == upto
+    assert_same_rows(spark_rows(jobs.read_update_log(spark, log, ["invoice_id"]).select(*cols)), expected_mid)
+    _land(landing, names[2:])
+    jobs.first_invoice_stream(_stream(spark, landing), log, ckpt).awaitTermination()
+    after = jobs.read_update_log(spark, log, ["invoice_id"])
+    b01 = after.where("invoice_id = 'B01'").first()
+    assert b01.copies == 2
+    assert after.count() == len({r[0] for r in golden_rows() if r[0] is not None})
