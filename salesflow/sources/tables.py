@@ -38,7 +38,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     the rows over every core; a large table (many splits) is returned
     unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
