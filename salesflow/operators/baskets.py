@@ -16,7 +16,7 @@ catalogue) produce a quadratic number of rows in one task. Instead:
    its count, so the shuffle carries at most one row per pair and block.
 3. The per-block counts are summed by pair and filtered by the threshold.
 
-The narrow (customer, product) table is checkpointed once to the shared
+The narrow (customer, product) table is staged once in the shared
 checkpoint folder, so the counts that size the blocks do not recompute the
 upstream validation.
 """
@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.session import checkpoint_dir
+from salesflow.session import stage
 
 # Cells of one block's dense customer × product matrix (float32: 64 MB).
 BLOCK_CELLS = 16_000_000
@@ -58,21 +58,20 @@ def product_pairs(df: DataFrame, min_share: float = 0.01, min_customers_floor: i
     product_a < product_b (binary text order), customers and support.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    baskets = (
+    baskets = stage(
         df.where(F.col("customer_id").isNotNull() & F.col("product_sku").isNotNull())
         .select("customer_id", "product_sku")
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "baskets",
     )
     n_customers = baskets.select("customer_id").distinct().count()
     threshold = max(min_customers_floor, math.ceil(min_share * n_customers))
-    frequent = (
+    frequent = stage(
         baskets.groupBy("product_sku")
         .agg(F.count(F.lit(1)).alias("c"))
         .where(F.col("c") >= threshold)
-        .select("product_sku", (F.row_number().over(Window.orderBy("product_sku")) - 1).alias("p"))
-        .checkpoint()
+        .select("product_sku", (F.row_number().over(Window.orderBy("product_sku")) - 1).alias("p")),
+        "frequent_products",
     )
     n_products = frequent.count()
     schema = "product_a string, product_b string, customers long, support double"

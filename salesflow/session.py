@@ -72,3 +72,17 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return path.startswith("file:") or "://" not in path and os.path.isabs(path)
+
+
+def stage(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    and keeps the rows columnar; a lost executor rereads the staged files
+    instead of recomputing upstream work. The staged folder stays with the
+    other checkpoint data of the application.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

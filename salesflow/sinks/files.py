@@ -21,11 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from salesflow.session import checkpoint_dir
+from salesflow.session import stage
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Replace the dataset at ``path`` with ``df``."""
+    """Replace the dataset at ``path`` with ``df``.
+
+    A partitioned write is rebalanced by its partition columns first, so each
+    partition folder gets a few advisory-sized files (adaptive execution
+    splits large partitions and merges small ones) instead of one file per
+    input task and partition.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -59,10 +67,7 @@ def write_quarantine(
     """
     date_dir = run_date_path(root, run_date)
     row_rules = [r for r in rule_names if r not in key_sets]
-    # Rebalancing by rule lets adaptive execution cut each rule's rows into
-    # advisory-sized partitions, so a rule folder gets a few full files
-    # rather than one small file per input task.
-    hits = violations.where(violations.rule.isin(row_rules)).hint("rebalance", "rule")
+    hits = violations.where(violations.rule.isin(row_rules))
     overwrite_parquet(hits, date_dir, partition_by=["rule"])
     counts = {r: 0 for r in rule_names}
     try:
@@ -104,24 +109,25 @@ def upsert_parquet(
     and replaced with a dynamic partition overwrite; all other partitions
     are never read or written.
 
-    The merged rows are checkpointed to the session's (shared) checkpoint
-    folder first, so the rewrite no longer reads the files it replaces and a
-    lost executor recomputes from the checkpoint. Returns the table's row
-    count after the merge.
+    The merged rows are staged as Parquet in the session's (shared)
+    checkpoint folder first, so the rewrite no longer reads the files it
+    replaces and a lost executor rereads the staged rows. Returns the
+    table's row count after the merge.
     """
-    checkpoint_dir(spark)
     target = spark.read.parquet(target_path)
     if partition_col is None:
-        merged = merge(source, target).checkpoint(eager=True)
+        merged = stage(merge(source, target), "merge")
         overwrite_parquet(merged, target_path)
         return spark.read.parquet(target_path).count()
+    source = stage(source, "merge_source")  # used twice below; computed once
     replaced = target.select(key, partition_col).join(source.select(key), key, "left_semi")
     touched = source.select(partition_col).unionByName(replaced.select(partition_col)).distinct()
     parts = [r[0] for r in touched.collect()]  # one value per partition, bounded by the layout
     affected = target.where(F.col(partition_col).isin(parts))
-    merged = merge(source, affected).select(*target.columns).checkpoint(eager=True)
+    merged = stage(merge(source, affected).select(*target.columns), "merge")
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target_path)
