@@ -111,3 +111,18 @@ def test_validation_is_independent_of_partitioning(std):
     a = _keys(quality.validate(std, GOLDEN_AS_OF))
     b = _keys(quality.validate(std.repartition(7), GOLDEN_AS_OF))
     assert a == b
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_same_results_with_ansi_on_and_off(spark, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        clean = quality.validate(standardize(golden_raw(spark)), GOLDEN_AS_OF)
+        got = sorted((r.invoice_id, r.quantity, r.invoice_total) for r in clean.collect())
+        sums = _rows(summaries.sales_by_category(clean), ["category", "total_sales", "total_quantity"])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert [g[0] for g in got] == [f"A0{i}" for i in range(1, 9)]
+    assert [g[1] for g in got] == [2, 4, 1, 2, 3, 2, None, 1]
+    assert sums == sorted([("Home", 26.0, 9), ("Tech", 86.0, 3), (None, None, 3)], key=str)
