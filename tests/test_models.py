@@ -33,3 +33,14 @@ def test_recommendations_and_forecast_shapes(spark, sf_small):
     fc = reports.demand_forecast(spark, sf_small).toPandas()
     assert (fc.groupby("category").size() == 3).all()
     assert (fc["forecast_units"] >= 0).all()
+
+
+def test_dense_ids_are_exact(spark):
+    from salesflow.operators.models import dense_ids
+
+    # Made-up keys spread over several partitions, with repeats.
+    keys = spark.createDataFrame([(f"k{i % 997}",) for i in range(5000)], "k string").repartition(7)
+    ids = dense_ids(keys, "k", "id").collect()
+    assert len(ids) == 997
+    assert sorted(r.id for r in ids) == list(range(997))
+    assert len({r.k for r in ids}) == 997
