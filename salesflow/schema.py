@@ -96,7 +96,3 @@ CONVERTED_COLUMNS = [
     ("OrderPriority", "order_priority"),
 ]
 
-
-def ddl(fields) -> str:
-    """Render (name, type) pairs as a Spark DDL schema string."""
-    return ", ".join(f"{n} {t.simpleString()}" for n, t in fields)

@@ -9,7 +9,6 @@ strategy changes based on measured sizes), UTC session time and no web UI.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,10 +69,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
-
-
 def stage(df, name: str):
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 

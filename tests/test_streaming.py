@@ -83,6 +83,9 @@ def test_sales_by_month_counts_late_rows(spark, scratch, landing):
     assert got[(2024, 1)].late_rows == 3 and got[(2024, 1)].on_time_rows == 0
     assert got[(2024, 1)].monthly_sales is None
     assert got[(2024, 6)].on_time_rows == 2 and got[(2024, 6)].late_rows == 0
+    # By 2024-06-01 05:00 UTC, January to March have closed; June has not.
+    closed = jobs.closed_months(spark, log, quality.as_of_column("2024-06-01 05:00:00")).collect()
+    assert sorted((r.year, r.month) for r in closed) == [(2024, 1), (2024, 2), (2024, 3)]
 
 
 def test_rule_counts_by_file(spark, scratch, landing):
