@@ -97,3 +97,17 @@ def test_partitioned_upsert_rewrites_only_touched_months(spark, scratch):
     assert after["invoice_month=none"] == before["invoice_month=none"]
     assert after["invoice_month=2024-01"] != before["invoice_month=2024-01"]
     assert "invoice_month=2024-06" in after
+
+
+def test_daily_run_stops_at_the_first_failure(spark, scratch):
+    db = "test_daily_db"
+    jobs.ensure_database(spark, db, os.path.join(scratch, "wh"))
+    spark.sql(f"CREATE TABLE {db}.sales_by_month (year string) USING parquet")
+    layout = jobs.Layout(os.path.join(scratch, "pipe"))
+    with pytest.raises(PublishError) as err:
+        jobs.daily_run(spark, golden_raw(spark), layout, db, GOLDEN_AS_OF)
+    assert set(err.value.mismatched) == {"sales_by_month"}
+    assert spark.read.parquet(layout.clean).count() == 8
+    assert spark.read.parquet(layout.gold("sales_by_month")).count() == 4
+    assert spark.table(f"{db}.invoices").count() == 8
+    assert spark.table(f"{db}.sales_by_month").count() == 0
