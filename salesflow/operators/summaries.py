@@ -153,13 +153,23 @@ def gold_summaries(clean: DataFrame) -> dict[str, DataFrame]:
     return grouped
 
 
+_GOLD_COLUMNS = ["category", "customer_id", "year", "month", "product_sku"]
+
+
+def gid_of(cols) -> int:
+    """The grouping id of a grouping set: bit (n-1-i) is set for every
+    column i of the aggregate that is not grouped."""
+    n = len(_GOLD_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_GOLD_COLUMNS) if c not in cols)
+
+
+def gold_gid(table: str) -> int:
+    """The grouping id whose groups form a published summary table."""
+    return gid_of(GOLD_TABLES[table][0])
+
+
 def split_gold(grouped: DataFrame) -> dict[str, DataFrame]:
     """The five tables out of the ``gold_summaries`` aggregate."""
-    all_cols = ["category", "customer_id", "year", "month", "product_sku"]
-
-    def gid_of(cols):
-        # grouping_id sets bit (n-1-i) for every column i that is NOT grouped.
-        return sum(1 << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols) if c not in cols)
 
     g = F.col("gid")
     return {

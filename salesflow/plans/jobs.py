@@ -94,16 +94,17 @@ def aggregate_job(spark: SparkSession, clean_path: str, gold_root: str) -> dict[
     """Write the five summary tables from one scan of the clean table.
 
     The GROUPING SETS aggregate is persisted (its size is the number of
-    groups) and each table is written from it; the cache is released at the
-    end. Returns rows per table.
+    groups, not rows); one small job counts the groups of every table from
+    it, which also fills the cache, and each table is then written from the
+    cache. The cache is released at the end. Returns rows per table.
     """
     grouped = summaries.gold_summaries(spark.read.parquet(clean_path)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        per_gid = {r["gid"]: r["count"] for r in grouped.groupBy("gid").count().collect()}
         counts = {}
         for name, df in summaries.split_gold(grouped).items():
-            path = f"{gold_root.rstrip('/')}/{name}"
-            overwrite_parquet(df, path)
-            counts[name] = spark.read.parquet(path).count()
+            overwrite_parquet(df, f"{gold_root.rstrip('/')}/{name}")
+            counts[name] = per_gid.get(summaries.gold_gid(name), 0)
         return counts
     finally:
         grouped.unpersist()
