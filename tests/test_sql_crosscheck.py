@@ -81,3 +81,18 @@ def test_small(spark, sf_small, name):
 def test_mid(spark, sf_mid, name):
     fn, sql = PAIRS[name]
     assert_same_rows(spark_rows(fn(spark, sf_mid)), duck_rows(sf_mid, sql))
+
+
+# The odd tables: NULLs, repeated rows and repeated keys in every table.
+ODD = ["rule_violations", "row_disposition", "duplicate_invoice_keys", "repeated_feed_rows", "latest_invoice_version",
+       "invoice_version_history", "cast_failures", "customer_dimension", "product_dimension", "invoice_change_set",
+       "job_validate"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_odd(spark, data_root, name):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    fn, sql = PAIRS[name]
+    assert_same_rows(spark_rows(fn(spark, odd)), duck_rows(odd, sql))
