@@ -44,3 +44,31 @@ def test_dense_ids_are_exact(spark):
     assert len(ids) == 997
     assert sorted(r.id for r in ids) == list(range(997))
     assert len({r.k for r in ids}) == 997
+
+
+def test_forecast_beats_last_month_on_a_held_out_quarter(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from salesflow.functions.calendar import utc_month, utc_year
+    from salesflow.operators import models, quality
+    from salesflow.plans.inputs import clean_rows
+
+    clean = clean_rows(spark, os.path.join(data_root, "sf0.1")).cache()
+    fc = models.demand_forecast(clean, quality.as_of_column("2025-10-01 00:00:00")).collect()
+    ts = F.col("invoice_ts")
+    actual = {
+        (r.category, r.y, r.m): r.u
+        for r in clean.where(F.col("category").isNotNull() & ts.isNotNull())
+        .groupBy("category", utc_year(ts).alias("y"), utc_month(ts).alias("m"))
+        .agg(F.sum("quantity").alias("u"))
+        .collect()
+    }
+    keys = [(r.category, r.year, r.month) for r in fc if (r.category, r.year, r.month) in actual]
+    assert {k[1:] for k in keys} == {(2025, 10), (2025, 11), (2025, 12)}
+    total = sum(actual[k] for k in keys)
+    model_err = sum(abs(r.forecast_units - actual[(r.category, r.year, r.month)]) for r in fc if (r.category, r.year, r.month) in actual)
+    naive_err = sum(abs((actual.get((k[0], 2025, 9)) or 0) - actual[k]) for k in keys)
+    assert model_err / total < naive_err / total
+    clean.unpersist()
