@@ -123,9 +123,11 @@ def score_texts(documents: DataFrame, training: Column, contexts: int = CONTEXTS
     seen in training), ``train_tokens``, ``base_score`` (words with one added
     to each count) and ``score``. All words not seen in training are one
     outcome, in both scores. NULL and empty texts are an end alone. Rows that
-    repeat a ``doc_id`` are summed into one. Other columns are not read.
+    repeat a ``doc_id`` are summed into one; rows without it are left out.
+    Other columns are not read.
     """
     spark = documents.sparkSession
+    documents = documents.filter("doc_id is not null")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chosen = documents.filter(training)
     table = stage(word_counts(chosen).withColumn("bucket", F.pmod("word", F.lit(buckets)).cast("int")), "word-counts")

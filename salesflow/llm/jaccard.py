@@ -119,9 +119,11 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     Jaccard similarity of at least ``percent``; a component's id is its
     smallest ``doc_id``. A text of fewer words is one shingle; NULL, empty and
     blank texts have none and link with nothing. Rows that repeat a ``doc_id``
-    are one document's. Other columns are not read.
+    are one document's; rows without a ``doc_id`` are left out. Other columns
+    are not read.
     """
     spark = documents.sparkSession
+    documents = documents.filter("doc_id is not null")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     matrix = stage(incidence(documents, size, percent, buckets), "incidence")
     listed = matrix.filter("bucket = -1").select(F.inline(F.arrays_zip("docs", "numbers", "print1", "print2", "shared")))

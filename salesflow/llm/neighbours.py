@@ -88,13 +88,13 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
 def nearest(rows: DataFrame, queries: DataFrame, k: int, probability: float = 0.97) -> DataFrame:
     """The ``k`` nearest rows by cosine of each query, both with ``vec_id`` and ``embedding``.
 
-    Vectors that are NULL, zero, or hold NULL or non-finite components take no
+    Rows without an id and vectors that are NULL, zero, or hold NULL or non-finite components take no
     part, nor do those of another length than the query's. A row is no
     neighbour of a query with its own id. With fewer candidates than ``k``,
     all are returned; equal scores rank by smaller id. Every pair of a shard
     of rows and a block of queries is one task of bounded size.
     """
-    finite = "embedding is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
+    finite = "vec_id is not null and embedding is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     vectors = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter(finite).withColumn("width", F.size("embedding"))
     rows, queries = vectors(rows), vectors(queries)
     shards, blocks = rows.count() // SHARD_ROWS + 1, queries.count() // QUERY_ROWS + 1

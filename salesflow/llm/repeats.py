@@ -223,17 +223,24 @@ def cut(text: str | None, ranges: np.ndarray | None) -> tuple[bytes, int, int]:
     return kept, len(data) - len(kept), len(starts)
 
 
+@F.pandas_udf("string")
+def as_text(kept: pd.Series) -> pd.Series:
+    """Kept bytes as text, without the rests of characters that were cut through."""
+    return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")
+
+
 def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     """``documents`` with ``kept``, the bytes of the text without repeated passages.
 
     Also adds ``n_removed`` bytes and ``n_spans``, the runs removed. Matches are
     judged on the texts as given and never cross documents; rows with one
     ``doc_id`` don't count as earlier than each other. NULL and empty texts
-    keep no bytes; texts shorter than ``size`` stay whole. Existing columns with
+    keep no bytes; texts shorter than ``size`` and
+    rows without a ``doc_id`` stay whole. Existing columns with
     the added names are replaced.
     """
     named = documents.drop("kept", "n_removed", "n_spans").withColumn("text_id", F.xxhash64("text"))
-    narrow = named.select(F.col("doc_id").cast("long"), "text_id", "text")
+    narrow = named.filter("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long"), "text_id", "text")
     ranges = stage(repeated_ranges(narrow, size), "repeated-ranges").withColumnsRenamed({"doc_id": "_doc", "text_id": "_text"})
 
     @F.pandas_udf("struct<kept: binary, n_removed: long, n_spans: long>")
