@@ -34,7 +34,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Documents that had no text before stay as they are.
     """
     cleaned = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, repeats.as_text("kept")).otherwise(F.col("text"))
+    text = F.when(F.col("n_removed") > 0, repeats.as_text(F.col("kept"))).otherwise(F.col("text"))
     return cleaned.filter("n_removed = 0 or length(kept) > 0").withColumns({"text": text, "n_chars": F.length(text)}).select(*docs.columns)
 
 

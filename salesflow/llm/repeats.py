@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm import words
@@ -223,10 +223,14 @@ def cut(text: str | None, ranges: np.ndarray | None) -> tuple[bytes, int, int]:
     return kept, len(data) - len(kept), len(starts)
 
 
-@F.pandas_udf("string")
-def as_text(kept: pd.Series) -> pd.Series:
+def as_text(kept: Column) -> Column:
     """Kept bytes as text, without the rests of characters that were cut through."""
-    return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")
+
+    @F.pandas_udf("string")
+    def decode(data: pd.Series) -> pd.Series:
+        return data.map(lambda one: one.decode("utf-8", "ignore"), na_action="ignore")
+
+    return decode(kept)
 
 
 def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
