@@ -27,6 +27,9 @@ RECOMMENDED_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "salesflow", **conf: str) -> SparkSession:
     """A session with the recommended settings; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
@@ -74,10 +77,16 @@ def stage(df, name: str):
 
     This cuts the lineage like ``checkpoint()`` but computes the plan once
     and keeps the rows columnar; a lost executor rereads the staged files
-    instead of recomputing upstream work. The staged folder stays with the
+    instead of recomputing upstream work. Shuffle files that led to the staged
+    rows are removed at once, since nothing needs them any more. The folder stays with the
     other checkpoint data of the application.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
