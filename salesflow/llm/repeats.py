@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from salesflow.llm import words
 from salesflow.session import stage
 
-ANCHOR = 20
+ANCHOR = 24
 SLICE_BYTES = 4 << 20
 
 
@@ -82,35 +82,45 @@ def spans(texts: pa.Array, size: int) -> tuple[np.ndarray, pd.DataFrame]:
 
 
 def shared_anchors(documents: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Where each text has anchors that other documents have too."""
+    """Where each document has anchors that other documents have too.
+
+    An anchor that several documents of a block have needs no other block to
+    be shared; the block sends it once more to tell the others.
+    """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text", SLICE_BYTES):
             _, found = spans(batch["text"], size)
-            ids, texts = batch["doc_id"].to_numpy(), batch["text_id"].to_numpy()
-            found["repeated"] = found.key.duplicated(keep=False)
-            here = found[found.repeated]
-            asked = found[~found.repeated | ~found.key.duplicated()]
-            rows = pd.concat([here.assign(bucket=here.key % buckets, known=True), asked.assign(bucket=asked.key % buckets, known=False)]).sort_values(["bucket", "text", "anchor"])
-            if rows.empty:
+            if found.empty:
                 continue
-            full, first = np.unique(rows.bucket.to_numpy(), return_index=True)
-            edges = np.append(first, len(rows))
-            text = rows.text.to_numpy()
-            part = (rows.key.to_numpy() >> 32).astype(np.int32)
-            place = np.where(rows.known, -1, 1) * (rows.anchor - rows.origin + 1).to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), words.lists(ids[text], edges), words.lists(texts[text], edges), words.lists(place.astype(np.int32), edges), words.lists(part, edges)], ["bucket", "docs", "texts", "places", "keys"])
+            repeated = found.key.duplicated(keep=False)
+            told = found[repeated & ~found.key.duplicated()]
+            rows = pd.concat([found.assign(place=np.where(repeated, -1, 1) * (found.anchor - found.origin + 1)), told.assign(place=0)])
+            rows = rows.assign(bucket=rows.key % buckets).sort_values(["bucket", "text", "place"])
+            bucket, text = rows.bucket.to_numpy(), rows.text.to_numpy()
+            full, first = np.unique(bucket, return_index=True)
+            heads = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (text[1:] != text[:-1])))
+            edges, by_doc = np.append(first, len(rows)), np.append(np.searchsorted(heads, first), len(heads))
+            columns = [
+                pa.array(full.astype(np.int32)),
+                words.lists(batch["doc_id"].to_numpy()[text[heads]], by_doc),
+                words.lists(np.diff(np.append(heads, len(rows))).astype(np.int32), by_doc),
+                words.lists(rows.place.to_numpy(np.int32), edges),
+                words.lists((rows.key.to_numpy() >> 32).astype(np.int32), edges),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "docs", "counts", "places", "keys"])
 
     def match(table: pa.Table) -> pa.Table:
-        docs, texts, places, keys = (table[name].combine_chunks().flatten().to_numpy() for name in ("docs", "texts", "places", "keys"))
-        asked = places > 0
-        shared = ~asked
+        docs, counts, places, keys = (table[name].combine_chunks().flatten().to_numpy() for name in ("docs", "counts", "places", "keys"))
+        shared = places < 0
+        asked = ~shared
         shared[asked] = pd.Series(keys[asked]).duplicated(keep=False)
-        return pa.table({"doc_id": docs[shared], "text_id": texts[shared], "place": (np.abs(places[shared]) - 1).astype(np.int32)})
+        shared &= places != 0
+        return pa.table({"doc_id": np.repeat(docs, counts)[shared], "place": (np.abs(places[shared]) - 1).astype(np.int32)})
 
-    rows = documents.mapInArrow(blocks, "bucket int, docs array<long>, texts array<long>, places array<int>, keys array<int>")
-    found = rows.groupBy("bucket").applyInArrow(match, "doc_id long, text_id long, place int")
-    return found.groupBy("doc_id", "text_id").agg(F.collect_set("place").alias("places"))
+    rows = documents.select("doc_id", "text").mapInArrow(blocks, "bucket int, docs array<long>, counts array<int>, places array<int>, keys array<int>")
+    found = rows.groupBy("bucket").applyInArrow(match, "doc_id long, place int")
+    return stage(found.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "shared-anchors")
 
 
 def earliest(texts: list[bytes], docs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,8 +151,9 @@ def earliest(texts: list[bytes], docs: np.ndarray, size: int) -> tuple[np.ndarra
 def repeated_ranges(documents: DataFrame, size: int) -> DataFrame:
     """Byte ranges of each text that earlier documents have, as start times 2^32 plus end."""
     spark = documents.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     anchors = shared_anchors(documents, size, buckets)
+    buckets *= 4
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text", SLICE_BYTES):
@@ -160,6 +171,7 @@ def repeated_ranges(documents: DataFrame, size: int) -> DataFrame:
             found["start"] = found.low - found.origin
             found["later"] = found.doc > found.groupby(["key", "span"])["doc"].transform("min")
             found["bucket"] = found.key % buckets
+            found["key"] = (found.key.to_numpy() >> 32).astype(np.int32)
             found = found.sort_values("bucket", kind="stable")
             full, first = np.unique(found.bucket.to_numpy(), return_index=True)
             edges = np.append(first, len(found))
@@ -201,11 +213,11 @@ def repeated_ranges(documents: DataFrame, size: int) -> DataFrame:
             ranges.append(pd.DataFrame({"docs": parts.docs, "texts": parts.texts, "starts": parts.starts + parts.offset, "lengths": parts.n + size - 1}))
         found = pd.concat(ranges)
         start = found.starts.to_numpy(np.int64)
-        return pa.table({"doc_id": found.docs.to_numpy(np.int64), "text_id": found.texts.to_numpy(np.int64), "range": start * (1 << 32) + start + found.lengths.to_numpy(np.int64)})
+        return pa.table({"doc_id": found.docs.to_numpy(np.int64), "text_id": found.texts.to_numpy(np.int32), "range": start * (1 << 32) + start + found.lengths.to_numpy(np.int64)})
 
-    texts = documents.join(anchors, ["doc_id", "text_id"]).select("doc_id", "text_id", "text", "places")
-    schema = "bucket int, keys array<long>, docs array<long>, texts array<long>, starts array<int>, lengths array<int>, spans array<binary>"
-    found = texts.mapInArrow(blocks, schema).groupBy("bucket").applyInArrow(match, "doc_id long, text_id long, range long")
+    texts = documents.join(anchors, "doc_id").select("doc_id", "text_id", "text", "places")
+    schema = "bucket int, keys array<int>, docs array<long>, texts array<int>, starts array<int>, lengths array<int>, spans array<binary>"
+    found = texts.mapInArrow(blocks, schema).groupBy("bucket").applyInArrow(match, "doc_id long, text_id int, range long")
     return found.groupBy("doc_id", "text_id").agg(F.collect_set("range").alias("ranges"))
 
 
@@ -243,7 +255,7 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     rows without a ``doc_id`` stay whole. Existing columns with
     the added names are replaced.
     """
-    named = documents.drop("kept", "n_removed", "n_spans").withColumn("text_id", F.xxhash64("text"))
+    named = documents.drop("kept", "n_removed", "n_spans").withColumn("text_id", F.hash("text"))
     narrow = named.filter("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long"), "text_id", "text")
     ranges = stage(repeated_ranges(narrow, size), "repeated-ranges").withColumnsRenamed({"doc_id": "_doc", "text_id": "_text"})
 
