@@ -8,7 +8,7 @@ order, a bound that follows from their sizes alone. Rows below their bound
 leave before any pair is formed. Rows of equal sets are merged first.
 
 Among the rest, links to common representatives join most groups of near
-copies. Then only pairs from different groups that share one of their smallest
+copies. Then only pairs from different groups that share one of their rarest
 shingles, and whose sizes allow it, have their full overlap counted.
 """
 
@@ -26,7 +26,7 @@ from salesflow.llm import words
 from salesflow.llm.components import connected
 from salesflow.session import stage
 
-KEYS = 8
+KEYS = 4
 
 
 def smallest(n: np.ndarray, percent: int) -> np.ndarray:
@@ -154,16 +154,29 @@ def common_keys(sets: DataFrame) -> DataFrame:
     return keyed.join(hubs, ["place", "key"]).filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
 
 
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's rarest shingles, without those that no other set has.
+
+    Two alike sets share a shingle among as many of their first as may be
+    missing, in any common order. With the rarest first, a passage that many
+    documents share brings few of them together.
+    """
+    few = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
+    every = sets.select("doc_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    shared = every.groupBy("gram").count().filter("count > 1")
+    ranked = every.join(shared, "gram").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("count", "gram"))).alias("grams"))
+    left = few - (F.col("n") - F.size("grams"))
+    return ranked.filter(left > 0).select("doc_id", "n", F.explode(F.slice("grams", 1, left)).alias("gram")).select("doc_id", "n", "gram.gram")
+
+
 def across_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share one of their smallest shingles.
+    """Pairs of different groups that share one of their rarest shingles.
 
     Within each shingle, the documents of its largest group meet only those
     outside it, so a group of thousands of near copies forms no pairs.
     """
-    n = F.size("grams")
-    few = F.floor(n * (100 - percent) / 100).cast("int") + 1
-    named = sets.join(groups, sets.doc_id == groups.node, "left")
-    tokens = stage(named.select("doc_id", n.alias("n"), F.coalesce("component", "doc_id").alias("group"), F.explode(F.slice("grams", 1, few)).alias("gram")), "smallest-shingles")
+    named = rarest_shingles(sets, percent).join(groups, F.col("doc_id") == F.col("node"), "left")
+    tokens = stage(named.select("doc_id", "n", F.coalesce("component", "doc_id").alias("group"), "gram"), "rarest-shingles")
     sizes = tokens.groupBy("gram", "group").count().groupBy("gram").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
     several = sizes.filter("groups > 1").select("gram", "largest")
     mixed = stage(tokens.join(several, "gram"), "mixed-shingles")
