@@ -20,7 +20,7 @@ NUMBER_PATTERN = (
 
 # A calendar date YYYY-MM-DD, optionally followed by a space or T and
 # HH:MM, optionally :SS and a fraction of a second.
-TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:[.][0-9]+)?)?)?$"
+TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:[.][0-9]+)?)?)?\z"
 
 RETURN_FLAGS = {"Returned": True, "Not Returned": False}
 

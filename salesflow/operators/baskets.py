@@ -35,9 +35,6 @@ from salesflow.session import stage
 # Cells of one block's dense customer × product matrix (float32: 64 MB).
 BLOCK_CELLS = 16_000_000
 
-# Frequent-product tables up to this many rows are broadcast to the joins.
-MAX_BROADCAST_PRODUCTS = 1_000_000
-
 
 def _gram_counts(n_products: int):
     def counts(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -78,8 +75,7 @@ def product_pairs(df: DataFrame, min_share: float = 0.01, min_customers_floor: i
     if n_products < 2:
         return spark.createDataFrame([], schema)
     blocks = max(1, math.ceil(n_customers * n_products / BLOCK_CELLS))
-    small = F.broadcast if n_products <= MAX_BROADCAST_PRODUCTS else (lambda d: d)
-    incidence = baskets.join(small(frequent), "product_sku").select(
+    incidence = baskets.join(frequent, "product_sku").select(
         "customer_id", "p", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).alias("block")
     )
     counts = (
@@ -92,8 +88,8 @@ def product_pairs(df: DataFrame, min_share: float = 0.01, min_customers_floor: i
     names_a = frequent.select(F.col("p").alias("a"), F.col("product_sku").alias("product_a"))
     names_b = frequent.select(F.col("p").alias("b"), F.col("product_sku").alias("product_b"))
     return (
-        counts.join(small(names_a), "a")
-        .join(small(names_b), "b")
+        counts.join(names_a, "a")
+        .join(names_b, "b")
         .select(
             "product_a",
             "product_b",

@@ -111,10 +111,8 @@ def customer_cohort_retention(df: DataFrame) -> DataFrame:
 def top_customers_by_revenue(df: DataFrame, k: int = 100) -> DataFrame:
     """Customers ranked by total invoice value, ranks up to ``k``, ties kept.
 
-    A distributed top-k (per-partition heaps merged by Spark's ordered
-    ``limit``) finds the k-th largest revenue as a scalar subquery; only
-    customers at or above it are ranked, so the final single-partition
-    window sees about k rows (plus ties) rather than every customer.
+    Spark cuts each partition to its own ``k`` first ranks before the final
+    window, which so sees few rows rather than every customer.
     """
     per = (
         df.where(F.col("customer_id").isNotNull())
@@ -122,11 +120,9 @@ def top_customers_by_revenue(df: DataFrame, k: int = 100) -> DataFrame:
         .agg(F.sum(TOTAL).alias("revenue"), F.count(F.lit(1)).alias("orders"))
         .where(F.col("revenue").isNotNull() & ~F.isnan("revenue"))
     )
-    cutoff = per.orderBy(F.col("revenue").desc()).limit(k).agg(F.min("revenue")).scalar()
-    contenders = per.where(F.col("revenue") >= cutoff)
     rank = F.rank().over(Window.orderBy(F.col("revenue").desc()))
     return (
-        contenders.withColumn("revenue_rank", rank.cast("int"))
+        per.withColumn("revenue_rank", rank.cast("int"))
         .where(F.col("revenue_rank") <= k)
         .select("customer_id", "revenue", "orders", "revenue_rank")
     )

@@ -92,7 +92,7 @@ def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     long = raw.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value")
     return long.groupBy("column_name").agg(
         F.count_if(F.col("value").isNull()).alias("null_rows"),
-        F.count_if(F.col("value").rlike(r"^ *$")).alias("blank_rows"),
+        F.count_if(F.trim("value") == "").alias("blank_rows"),
         F.countDistinct("value").alias("distinct_values"),
         F.min(F.char_length("value")).alias("min_length"),
         F.max(F.char_length("value")).alias("max_length"),

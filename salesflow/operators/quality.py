@@ -200,9 +200,9 @@ def rejected_keys(stats: DataFrame, rules: Sequence[Rule] | None = None) -> Data
 
 def clean_rows(flagged: DataFrame, stats: DataFrame) -> DataFrame:
     """Rows with a key, no rejecting row rule, and a key that occurs once."""
-    single = stats.where((F.col("rows") == 1) & F.col("invoice_id").isNotNull()).select("invoice_id")
+    repeated = stats.where((F.col("rows") > 1) & F.col("invoice_id").isNotNull()).select("invoice_id")
     survivors = flagged.where(F.col("invoice_id").isNotNull() & ~F.col("row_reject"))
-    return survivors.join(single, "invoice_id", "left_semi")
+    return survivors.join(repeated, "invoice_id", "left_anti")
 
 
 def validate(

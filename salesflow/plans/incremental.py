@@ -58,8 +58,11 @@ def stage(spark: SparkSession, landed: DataFrame, table_path: str, log_path: str
 
 
 def commit(ingest_id: int, files: DataFrame, log_path: str) -> None:
-    """Record the staged ingest's files; this makes the ingest visible."""
-    overwrite_parquet(files, f"{log_path}/ingest_id={ingest_id}")
+    """Record the staged ingest's files; this makes the ingest visible.
+
+    The names go to one file, which appears whole or not at all.
+    """
+    overwrite_parquet(files.coalesce(1), f"{log_path}/ingest_id={ingest_id}")
 
 
 def ingest_new_files(spark: SparkSession, landed: DataFrame, table_path: str, log_path: str) -> int:

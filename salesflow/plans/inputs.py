@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.operators.quality import invoice_rules, validate
 from salesflow.operators.standardize import standardize, with_net_amount
 from salesflow.schema import LANDING_COLUMNS
-from salesflow.sources.tables import read_table, spread_small_input
+from salesflow.sources.tables import read_table
 
 RAW_TABLE = "invoice_raw"
 PUBLISHED_TABLE = "invoice_published"
@@ -29,8 +29,8 @@ def report_as_of(spark: SparkSession) -> str:
 
 
 def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed rows, spread over the cores when the table has few splits."""
-    return spread_small_input(read_table(spark, tables_dir, RAW_TABLE))
+    """The landed rows."""
+    return read_table(spark, tables_dir, RAW_TABLE)
 
 
 def standardized_rows(spark: SparkSession, tables_dir: str, landing: bool = False) -> DataFrame:

@@ -107,7 +107,8 @@ def upsert_parquet(
     those holding target rows whose key the source replaces. They are found
     from a key-only scan of the target, read with partition pruning, merged,
     and replaced with a dynamic partition overwrite; all other partitions
-    are never read or written.
+    are never read or written. A touched partition that ends without rows is
+    emptied.
 
     The merged rows are staged as Parquet in the session's (shared)
     checkpoint folder first, so the rewrite no longer reads the files it
@@ -125,6 +126,10 @@ def upsert_parquet(
     parts = [r[0] for r in touched.collect()]  # one value per partition, bounded by the layout
     affected = target.where(F.col(partition_col).isin(parts))
     merged = stage(merge(source, affected).select(*target.columns), "merge")
+    kept = {r[0] for r in merged.select(partition_col).distinct().collect()}
+    empty = spark.createDataFrame([], merged.drop(partition_col).schema)
+    for part in sorted(set(parts) - kept):  # an overwrite leaves partitions without new rows as they are
+        overwrite_parquet(empty, f"{target_path}/{partition_col}={part}")
     (
         merged.hint("rebalance", partition_col)
         .write.mode("overwrite")

@@ -6,8 +6,7 @@ mixed up. This reader keeps Spark's parallel file scan but binds per file:
 
 1. Each file is read as text and split into numbered lines, so line numbers
    survive; a file is the unit of work (daily landing files are small).
-2. Line 1 of a file is its header. Headers (one short row per file) are
-   joined back to their file's lines on the file name.
+2. Line 1 of a file is its header, which every line of the file carries.
 3. Fields are split under RFC 4180 quoting with a regular expression
    (commas inside quotes do not split, a doubled quote is one quote) and
    bound to the feed column names by their position in the file's header.
@@ -28,8 +27,9 @@ from salesflow.schema import FEED_COLUMNS
 BOM = "\ufeff"
 
 # One CSV field, starting at the line start or after a comma: either a quoted
-# field (doubled quotes inside) or a run of non-comma characters.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# field (doubled quotes inside) or a run of non-comma characters. The
+# possessive repeats keep long quoted fields from exhausting the stack.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def split_fields(line: Column) -> Column:
@@ -51,18 +51,18 @@ def parse_fields(line: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(source_file, line_no, line) for every line of every file in ``folder``.
+    """(source_file, line_no, line, header_line) for every line of every file in ``folder``.
 
     Files are read whole (one row per file) and split on line breaks, which
     keeps each line's 1-based position.
     """
     files = spark.read.text(folder, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("source_file"),
-        F.col("value").alias("content"),
+        F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        F.split("value", r"\r?\n").alias("lines"),
     )
     return files.select(
-        "source_file", F.posexplode(F.split(F.col("content"), r"\r?\n")).alias("pos", "line")
-    ).select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+        "source_file", _without_bom(F.col("lines")[0]).alias("header_line"), F.posexplode("lines").alias("pos", "line")
+    ).select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "header_line")
 
 
 def _without_bom(line: Column) -> Column:
@@ -76,10 +76,7 @@ def numbered_data_lines(lines: DataFrame) -> DataFrame:
     line's fields with their quoting). Line 1, blank lines and repeats of
     the header are dropped.
     """
-    headers = lines.where(F.col("line_no") == 1).select(
-        "source_file", _without_bom(F.col("line")).alias("header_line")
-    )
-    data = lines.where(F.col("line_no") > 1).join(headers, "source_file")
+    data = lines.where(F.col("line_no") > 1)
     data = data.where((F.trim(F.col("line")) != "") & (_without_bom(F.col("line")) != F.col("header_line")))
     return data.withColumns(
         {"header": parse_fields(F.col("header_line")), "raw_fields": split_fields(F.col("line"))}

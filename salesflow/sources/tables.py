@@ -27,20 +27,3 @@ def read_parquet(spark: SparkSession, path: str, partitions: int | None = None)
     """
     df = spark.read.parquet(path)
     return df.repartition(partitions) if partitions else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one or two large row groups is read by one or two
-    tasks, which then also run all per-row parsing. When the scan has fewer
-    splits than ``defaultParallelism``, a round-robin repartition spreads
-    the rows over every core; a large table (many splits) is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return df
-    return df.repartition(cores) if splits < cores else df

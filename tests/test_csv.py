@@ -66,6 +66,14 @@ def test_scan_binds_each_file_by_its_header(spark, scratch):
     assert sorted(got, key=str) == sorted(rows, key=str)
 
 
+def test_long_quoted_field_and_file_name_with_spaces(spark, scratch):
+    text = 'a,""b"" ' * 20_000
+    with open(os.path.join(scratch, "may 1+2.csv"), "w", encoding="utf-8") as fh:
+        fh.write(f'InvoiceNo,Description\nI1,"{text}"')
+    row = csv_jobs.scan_folder(spark, scratch).first()
+    assert row.Description == text.replace('""', '"') and row.source_file == "may 1+2.csv"
+
+
 def test_malformed_lines(spark, scratch):
     _write(scratch)
     data = csv_files.numbered_data_lines(csv_files.read_lines(spark, scratch))

@@ -99,6 +99,19 @@ def test_partitioned_upsert_rewrites_only_touched_months(spark, scratch):
     assert "invoice_month=2024-06" in after
 
 
+def test_upsert_moves_an_invoice_out_of_a_month_that_ends_empty(spark, scratch):
+    from salesflow.operators.standardize import standardize
+
+    clean = versions.with_invoice_month(quality.validate(standardize(golden_raw(spark)), GOLDEN_AS_OF))
+    target = os.path.join(scratch, "moving")
+    one = clean.where("invoice_id = 'A02'")
+    overwrite_parquet(one.withColumn("invoice_month", F.lit("none")).unionByName(clean.where("invoice_id = 'A06'")), target, partition_by=["invoice_month"])
+    for _ in range(2):
+        assert upsert_parquet(spark, one, target, versions.merge_invoices, partition_col="invoice_month") == 2
+        rows = spark.read.parquet(target).select("invoice_id", "invoice_month").collect()
+        assert sorted(map(tuple, rows)) == [("A02", "2024-01"), ("A06", "2024-06")]
+
+
 def test_daily_run_stops_at_the_first_failure(spark, scratch):
     db = "test_daily_db"
     jobs.ensure_database(spark, db, os.path.join(scratch, "wh"))
