@@ -6,14 +6,12 @@ catalogue) produce a quadratic number of rows in one task. Instead:
 
 1. Only products bought by at least ``min_customers`` customers can be in a
    reported pair (support is anti-monotone), so the catalogue is pruned to
-   those frequent products first. Their number is at most the number of
-   (customer, product) pairs divided by ``min_customers``, which for a
-   fractional support threshold does not grow with the number of customers.
-2. Customers are hashed into blocks. For each block, the 0/1 matrix X of
-   customers × frequent products gives that block's pair counts as XᵀX, a
-   dense matrix product in numpy (a Gram matrix, as distributed linear
-   algebra computes it). Each block emits every co-bought pair once, with
-   its count, so the shuffle carries at most one row per pair and block.
+   those frequent products first.
+2. Frequent products are numbered and cut into tiles, customers are hashed
+   into blocks. For each block and pair of tiles, the 0/1 matrices X and Y of
+   customers × products give the pair counts as XᵀY, a dense matrix product
+   in numpy. Memory per task depends on the size of a tile and a block, not
+   on the number of products or customers.
 3. The per-block counts are summed by pair and filtered by the threshold.
 
 The narrow (customer, product) table is staged once in the shared
@@ -32,29 +30,48 @@ from pyspark.sql import functions as F
 
 from salesflow.session import stage
 
-# Cells of one block's dense customer × product matrix (float32: 64 MB).
-BLOCK_CELLS = 16_000_000
-
-
-def _gram_counts(n_products: int):
-    def counts(pdf: pd.DataFrame) -> pd.DataFrame:
-        customers, rows = np.unique(pdf["customer_id"].to_numpy(), return_inverse=True)
-        x = np.zeros((len(customers), n_products), dtype=np.float32)
-        x[rows, pdf["p"].to_numpy()] = 1.0
-        gram = x.T @ x
-        a, b = np.nonzero(np.triu(gram, k=1))
-        return pd.DataFrame({"a": a.astype(np.int64), "b": b.astype(np.int64), "n": gram[a, b].astype(np.int64)})
+TILE_PRODUCTS = 2_048
+BLOCK_ROWS = 4_000_000
+# Customers whose dense rows are held at once (float32: 32 MB for each tile).
+CHUNK_CUSTOMERS = 4_096
+
+
+def _tile_counts(tile: int):
+    """Pair counts of one block of customers between two tiles of products."""
+
+    def counts(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        _, first, second = key
+        pdf = pdf.assign(row=pd.factorize(pdf["customer_id"])[0]).sort_values("row")
+        rows, products = pdf["row"].to_numpy(), pdf["p"].to_numpy()
+        total = np.zeros((tile, tile))
+        for start in range(0, int(rows[-1]) + 1, CHUNK_CUSTOMERS):
+            part = slice(*np.searchsorted(rows, [start, start + CHUNK_CUSTOMERS]))
+            row, product = rows[part] - start, products[part]
+            sides = []
+            for number in (first, second):
+                inside = product // tile == number
+                side = np.zeros((row[-1] + 1, tile), dtype=np.float32)
+                side[row[inside], product[inside] % tile] = 1.0
+                sides.append(side)
+            total += sides[0].T @ sides[1]
+        a, b = np.nonzero(np.triu(total, k=1) if first == second else total)
+        return pd.DataFrame({"a": a + first * tile, "b": b + second * tile, "n": total[a, b].astype(np.int64)})
 
     return counts
 
 
-def product_pairs(df: DataFrame, min_share: float = 0.01, min_customers_floor: int = 2) -> DataFrame:
+def product_pairs(
+    df: DataFrame,
+    min_share: float = 0.01,
+    min_customers_floor: int = 2,
+    tile_products: int = TILE_PRODUCTS,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
     """Pairs of products bought by at least max(floor, ceil(min_share × N)) customers.
 
     N is the number of customers with at least one product. Returns
     product_a < product_b (binary text order), customers and support.
     """
-    spark = df.sparkSession
     baskets = stage(
         df.where(F.col("customer_id").isNotNull() & F.col("product_sku").isNotNull())
         .select("customer_id", "product_sku")
@@ -67,20 +84,26 @@ def product_pairs(df: DataFrame, min_share: float = 0.01, min_customers_floor: i
         baskets.groupBy("product_sku")
         .agg(F.count(F.lit(1)).alias("c"))
         .where(F.col("c") >= threshold)
-        .select("product_sku", (F.row_number().over(Window.orderBy("product_sku")) - 1).alias("p")),
+        .select("product_sku", "c", (F.row_number().over(Window.orderBy("product_sku")) - 1).alias("p")),
         "frequent_products",
     )
-    n_products = frequent.count()
-    schema = "product_a string, product_b string, customers long, support double"
-    if n_products < 2:
-        return spark.createDataFrame([], schema)
-    blocks = max(1, math.ceil(n_customers * n_products / BLOCK_CELLS))
-    incidence = baskets.join(frequent, "product_sku").select(
-        "customer_id", "p", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).alias("block")
+    n_products, n_rows = frequent.agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
+    tiles, blocks = n_products // tile_products + 1, n_rows // block_rows + 1
+    own = F.floor(F.col("p") / tile_products).cast("int")
+    incidence = (
+        baskets.join(frequent, "product_sku")
+        .select(
+            "customer_id",
+            "p",
+            F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).alias("block"),
+            own.alias("own"),
+            F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other"),
+        )
+        .select("customer_id", "p", "block", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
     )
     counts = (
-        incidence.groupBy("block")
-        .applyInPandas(_gram_counts(n_products), "a long, b long, n long")
+        incidence.groupBy("block", "first", "second")
+        .applyInPandas(_tile_counts(tile_products), "a long, b long, n long")
         .groupBy("a", "b")
         .agg(F.sum("n").alias("customers"))
         .where(F.col("customers") >= threshold)

@@ -25,10 +25,10 @@ and the per-key reject flags come from one ``groupBy(invoice_id)`` over those
 booleans; the partial (map-side) aggregation collapses a hot key before the
 shuffle, so one key holding a third of the rows costs no more than any other.
 Because a duplicated key is itself rejected, a surviving key has exactly one
-row, so the clean table is the non-rejected rows semi-joined with the keys
-that occur once: one shuffle of the rows, no five-way union, distinct and
-anti join. Rows with a NULL key never enter that join, so they cannot pile up
-in one partition.
+row, so the clean table is the rows that hit no rejecting rule, without those
+of repeated keys: one anti join with a small key list, which adaptive
+execution can broadcast. Rows with a NULL key never enter that join, so they
+cannot pile up in one partition.
 """
 
 from __future__ import annotations
@@ -221,18 +221,18 @@ def validate(
 def attach_key_rows(flagged: DataFrame, stats: DataFrame) -> DataFrame:
     """Add each row's key statistics (``key_rows``, ``key_rejected``).
 
-    Keyed rows take an equi-join on invoice_id. Rows with a NULL key all
+    Keyed rows take an equi-join on invoice_id with the rejected keys alone;
+    any other key has one row and no hit. Rows with a NULL key all
     share one statistic, which enters as two scalar subqueries (evaluated
     once, then used as constants), so those rows never gather in one
     shuffle partition and need no join at all.
     """
-    keyed_stats = stats.where(F.col("invoice_id").isNotNull()).select(
-        "invoice_id",
-        F.col("rows").alias("key_rows"),
-        ((F.col("rows") > 1) | F.col("any_reject")).alias("key_rejected"),
+    rejected = stats.where(F.col("invoice_id").isNotNull() & ((F.col("rows") > 1) | F.col("any_reject"))).select(
+        "invoice_id", F.col("rows").alias("key_rows"), F.lit(True).alias("key_rejected")
     )
     null_key = stats.where(F.col("invoice_id").isNull())
-    keyed = flagged.where(F.col("invoice_id").isNotNull()).join(keyed_stats, "invoice_id", "left")
+    keyed = flagged.where(F.col("invoice_id").isNotNull()).join(rejected, "invoice_id", "left")
+    keyed = keyed.fillna({"key_rows": 1, "key_rejected": False})
     unkeyed = flagged.where(F.col("invoice_id").isNull()).withColumns(
         {
             "key_rows": null_key.agg(F.max("rows")).scalar(),
@@ -401,18 +401,9 @@ def rejected_key_list(flagged: DataFrame, stats: DataFrame, rules: Sequence[Rule
     """Rejected keys with repeats: each repeated key once, plus the key of every
     row hit by a rejecting row rule (one entry per hit)."""
     rules = list(rules) if rules is not None else invoice_rules()
-    parts = []
-    for r in rules:
-        if r.severity != REJECT:
-            continue
-        if r.key_level:
-            parts.append(duplicate_keys(stats))
-        else:
-            parts.append(flagged.where(F.col(hit_column(r.name))).select("invoice_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    hits = [F.when(F.col(hit_column(r.name)), F.lit(r.name)) for r in row_rules(rules) if r.severity == REJECT]
+    row_keys = flagged.select("invoice_id", F.explode(F.array_compact(F.array(*hits)))).select("invoice_id")
+    return row_keys.unionByName(duplicate_keys(stats)) if any(r.key_level for r in rules) else row_keys
 
 
 def distinct_keys(keys: DataFrame) -> DataFrame:

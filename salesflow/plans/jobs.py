@@ -73,7 +73,7 @@ def validate_job(
     Three passes over the standardized table, none cached: a map-only pass
     writes the row-rule violations partitioned by rule; a narrow per-key
     aggregate gives the duplicate keys; the clean table is the surviving
-    rows semi-joined with the single-row keys. Returns rows per output:
+    rows without those of repeated keys. Returns rows per output:
     ``clean`` and each rule name.
     """
     rules = list(rules) if rules is not None else quality.invoice_rules()

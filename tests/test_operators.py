@@ -1,8 +1,12 @@
 """Standardize binds by column name; key lists from outside the rules exclude rows."""
 
+from collections import Counter
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
 from salesflow.operators import quality
+from salesflow.operators.baskets import product_pairs
 from salesflow.operators.standardize import standardize
 from salesflow.schema import FEED_COLUMNS, STANDARD_COLUMNS
 from tests.fixtures import GOLDEN_AS_OF, golden_raw
@@ -39,6 +43,15 @@ def test_exclude_external_key_list(spark):
     assert len(kept) == std.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct().count() - 2
 
 
+def test_product_pairs_over_several_tiles_and_blocks_equal_a_brute_force(spark):
+    # Made-up baskets; one customer buys everything.
+    baskets = {f"c{c}": {f"p{p}" for p in range(11) if c == 0 or (c * 7 + p * p) % 3 == 0} for c in range(40)}
+    rows = spark.createDataFrame([(c, p) for c, ps in baskets.items() for p in ps], "customer_id string, product_sku string")
+    found = product_pairs(rows, min_share=0.05, tile_products=3, block_rows=50)
+    counts = Counter(pair for ps in baskets.values() for pair in combinations(sorted(ps), 2))
+    assert {(r.product_a, r.product_b): r.customers for r in found.collect()} == {k: n for k, n in counts.items() if n >= 2}
+
+
 def test_rejected_key_list_then_exclusion_equals_validation(spark):
     std = standardize(golden_raw(spark))
     rules = quality.invoice_rules()
