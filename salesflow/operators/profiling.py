@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.calendar import utc_date
@@ -270,3 +270,81 @@ def _rule_hits_by_landing_day_sql() -> str:
 
 
 RULE_HITS_BY_LANDING_DAY_SQL = _rule_hits_by_landing_day_sql()
+
+
+def late_file_alerts(std_with_files: DataFrame, late_hours: int = 48, days: int = 28) -> DataFrame:
+    """Landed files whose share of late or undated rows is far above the usual.
+
+    The usual share is that of all rows landed on the ``days`` days before.
+    A file is listed if its own exceeds it by more than three standard
+    deviations of a share among as many rows, so small files need a larger
+    excess. The window runs over one row for each landing day.
+    """
+    late = F.unix_micros("landed_at") - F.unix_micros("invoice_ts") > late_hours * 3_600_000_000
+    files = std_with_files.groupBy(utc_date(F.col("landed_at")).alias("landing_day"), "source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.count_if(F.col("invoice_ts").isNull()).alias("undated_rows"),
+    )
+    before = Window.orderBy(F.unix_date("landing_day")).rangeBetween(-days, -1)
+    usual = (
+        files.groupBy("landing_day")
+        .agg(F.sum("rows").alias("n"), F.sum(F.col("late_rows") + F.col("undated_rows")).alias("bad"))
+        .select("landing_day", (F.sum("bad").over(before) / F.sum("n").over(before)).alias("usual_share"))
+    )
+    deviation = F.sqrt(F.col("usual_share") * (1 - F.col("usual_share")) / F.col("rows"))
+    return (
+        files.join(usual, "landing_day")
+        .withColumn("share", (F.col("late_rows") + F.col("undated_rows")) / F.col("rows"))
+        .withColumn("alert_limit", F.col("usual_share") + 3 * deviation)
+        .where(F.col("share") > F.col("alert_limit") + 1e-9)
+        .select("landing_day", "source_file", "rows", "late_rows", "undated_rows", "share", "usual_share", "alert_limit")
+    )
+
+
+LATE_FILE_ALERTS_SQL = _std_cte() + """,
+f AS (SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landing_day, source_file, count(*) AS rows,
+             count(*) FILTER (landed_at > invoice_ts + INTERVAL 48 HOUR) AS late_rows,
+             count(*) FILTER (invoice_ts IS NULL) AS undated_rows
+      FROM standardized GROUP BY ALL),
+s AS (SELECT f.*, (late_rows + undated_rows) / rows AS share,
+             (SELECT sum(g.late_rows + g.undated_rows) / sum(g.rows) FROM f g
+               WHERE g.landing_day BETWEEN f.landing_day - 28 AND f.landing_day - 1) AS usual_share
+      FROM f)
+SELECT landing_day, source_file, rows, late_rows, undated_rows, share, usual_share,
+       usual_share + 3 * sqrt(usual_share * (1 - usual_share) / rows) AS alert_limit
+FROM s WHERE share > usual_share + 3 * sqrt(usual_share * (1 - usual_share) / rows) + 1e-9
+"""
+
+
+def double_billing_suspects(clean: DataFrame, hours: int = 24) -> DataFrame:
+    """Invoices that repeat a customer's purchase under another number within ``hours``.
+
+    Each is compared with the one directly before it of the same customer,
+    product, quantity and price.
+    """
+    terms = ["customer_id", "product_sku", "quantity", "unit_price"]
+    known = clean.dropna(subset=[*terms, "invoice_ts"]).where(~F.isnan("unit_price"))
+    order = Window.partitionBy(*terms).orderBy("invoice_ts", "invoice_id")
+    apart = F.unix_micros("invoice_ts") - F.unix_micros(F.lag("invoice_ts").over(order))
+    return (
+        known.select("invoice_id", F.lag("invoice_id").over(order).alias("previous_invoice_id"), *terms, "invoice_ts", (apart / 3_600_000_000).alias("hours_apart"))
+        .where(F.col("hours_apart") <= hours)
+    )
+
+
+def _clean_cte() -> str:
+    from salesflow.operators.quality import clean_invoices_cte
+
+    return clean_invoices_cte("2026-01-01 00:00:00")
+
+
+DOUBLE_BILLING_SUSPECTS_SQL = _clean_cte() + """,
+k AS (SELECT *, lag(invoice_id) OVER w AS previous_invoice_id, lag(invoice_ts) OVER w AS previous_ts
+      FROM clean WHERE customer_id IS NOT NULL AND product_sku IS NOT NULL AND quantity IS NOT NULL
+        AND unit_price IS NOT NULL AND invoice_ts IS NOT NULL AND NOT isnan(unit_price)
+      WINDOW w AS (PARTITION BY customer_id, product_sku, quantity, unit_price ORDER BY invoice_ts, invoice_id))
+SELECT invoice_id, previous_invoice_id, customer_id, product_sku, quantity, unit_price, invoice_ts,
+       (epoch_us(invoice_ts) - epoch_us(previous_ts)) / 3600000000 AS hours_apart
+FROM k WHERE invoice_ts <= previous_ts + INTERVAL 24 HOUR
+"""

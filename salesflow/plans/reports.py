@@ -6,6 +6,8 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -325,3 +327,20 @@ def rule_hits_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_changes_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: distinct prices, range, and first-to-last price change."""
     return products.price_changes_by_product(clean_rows(spark, tables_dir))
+
+
+def late_file_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files with far more late or undated rows than the four weeks before."""
+    return profiling.late_file_alerts(standardized_rows(spark, tables_dir, landing=True))
+
+
+def double_billing_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases probably billed twice under different invoice numbers."""
+    return profiling.double_billing_suspects(clean_rows(spark, tables_dir))
+
+
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demand forecast's error over the last full quarter before the run date."""
+    as_of = dt.datetime.fromisoformat(report_as_of(spark))
+    quarter = as_of.year * 4 + (as_of.month - 1) // 3 - 1
+    return models.demand_forecast_backtest(clean_rows(spark, tables_dir), dt.date(quarter // 4, quarter % 4 * 3 + 1, 1))

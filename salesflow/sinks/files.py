@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -138,3 +138,15 @@ def upsert_parquet(
         .parquet(target_path)
     )
     return spark.read.parquet(target_path).count()
+
+
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per run date and rule of the quarantine sets under ``root``, and the change since the run before.
+
+    Sets without rows count 0: they are known by their files alone.
+    """
+    sets = ["run_date", "rule"]
+    known = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root).select(*sets).distinct()
+    counts = spark.read.parquet(root).groupBy(*sets).agg(F.count(F.lit(1)).alias("row_count"))
+    before = F.lag("row_count").over(Window.partitionBy("rule").orderBy("run_date"))
+    return known.join(counts, sets, "left").fillna(0, ["row_count"]).withColumn("change", F.col("row_count") - before)

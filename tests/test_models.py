@@ -1,9 +1,26 @@
 """Acceptance checks for the learned views on the given tables."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
+from salesflow.operators import models
 from salesflow.plans import reports
+from salesflow.plans.inputs import clean_rows
+
+
+def test_recommendations_beat_the_most_popular_products_on_held_out_purchases(spark):
+    # Made-up customers of two tastes; every tenth purchase is held out.
+    rng = np.random.default_rng(5)
+    bought = [(f"c{c}", f"p{c % 2 * 40 + p}") for c in range(120) for p in rng.choice(40, 20, replace=False)]
+    held_out = set(bought[::10])
+    rows = spark.createDataFrame([x for x in bought if x not in held_out], "customer_id string, product_sku string")
+    recs = models.product_recommendations(rows).toPandas()
+    popular = rows.toPandas().product_sku.value_counts().index
+    known = {(r.customer_id, r.product_sku) for r in rows.collect()}
+    best = {(c, p) for c in {c for c, _ in bought} for p in [p for p in popular if (c, p) not in known][:10]}
+    assert len(held_out & set(zip(recs.customer_id, recs.product_sku))) > 1.3 * len(held_out & best)
 
 
 def test_segments_are_a_kmeans_fixed_point(spark, sf_small):
@@ -30,6 +47,8 @@ def test_recommendations_and_forecast_shapes(spark, sf_small):
     recs = reports.product_recommendations(spark, sf_small).toPandas()
     assert recs.groupby("customer_id")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()
     assert recs.groupby("customer_id").size().max() == 10
+    bought = clean_rows(spark, sf_small).select("customer_id", "product_sku").distinct().toPandas()
+    assert recs.merge(bought, on=["customer_id", "product_sku"]).empty
     fc = reports.demand_forecast(spark, sf_small).toPandas()
     assert (fc.groupby("category").size() == 3).all()
     assert (fc["forecast_units"] >= 0).all()
@@ -72,3 +91,15 @@ def test_forecast_beats_last_month_on_a_held_out_quarter(spark, data_root):
     naive_err = sum(abs((actual.get((k[0], 2025, 9)) or 0) - actual[k]) for k in keys)
     assert model_err / total < naive_err / total
     clean.unpersist()
+
+
+def test_backtest_covers_every_category_and_sees_earlier_sales_alone(spark):
+    # Made-up sales: one steady category, one that starts in the quarter, one without a name.
+    sales = [("tea", 10, m) for m in range(1, 13)] + [("new", 7, 11)] + [(None, 4, m) for m in (8, 9, 12)]
+    rows = spark.createDataFrame(sales, "category string, quantity int, month int")
+    dated = rows.selectExpr("category", "quantity", "cast(concat('2025-', lpad(month, 2, '0'), '-15T00:00:00Z') as timestamp) as invoice_ts")
+    found = {r.category: r for r in models.demand_forecast_backtest(dated, dt.date(2025, 10, 1)).collect()}
+    assert set(found) == {"tea", "new", None}
+    assert found["tea"].forecast_oct == found["tea"].forecast_dec == 10 and found["tea"].forecast_error == 0
+    assert (found["new"].forecast_nov, found["new"].units_nov, found["new"].last_month_units) == (0, 7, 0)
+    assert (found[None].units_oct, found[None].units_dec, found[None].last_month_units) == (0, 4, 4)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesflow.operators import quality, versions
 from salesflow.plans import jobs
 from salesflow.schema import STANDARD_SCHEMA
-from salesflow.sinks.files import overwrite_parquet, read_quarantine, upsert_parquet, write_quarantine
+from salesflow.sinks.files import overwrite_parquet, quarantine_trend, read_quarantine, upsert_parquet, write_quarantine
 from salesflow.sinks.tables import PublishError, publish_tables
 from tests.fixtures import GOLDEN_AS_OF, golden_raw
 
@@ -44,6 +44,17 @@ def test_rules_without_hits_get_empty_sets(spark, scratch, std_path):
     assert never.count() == 0 and never.columns == STANDARD_SCHEMA.fieldNames()
 
 
+def test_quarantine_trend_counts_empty_sets_and_changes(spark, scratch, std_path):
+    root = os.path.join(scratch, "trend")
+    early = jobs.validate_job(spark, std_path, os.path.join(scratch, "tc"), root, "2020-01-01 00:00:00")
+    late = jobs.validate_job(spark, std_path, os.path.join(scratch, "tc"), root, "2090-01-01 00:00:00")
+    found = {(str(r.run_date), r.rule): (r.row_count, r.change) for r in quarantine_trend(spark, root).collect()}
+    assert late["future_date"] < early["future_date"]
+    assert found == {("2020-01-01", r): (early[r], None) for r in quality.RULE_NAMES} | {
+        ("2090-01-01", r): (late[r], late[r] - early[r]) for r in quality.RULE_NAMES
+    }
+
+
 def test_publish_keeps_definitions_and_skips_mismatched_targets(spark, scratch):
     db = "test_publish_db"
     jobs.ensure_database(spark, db, os.path.join(scratch, "wh"))

@@ -56,6 +56,8 @@ PAIRS = {
     "job_publish": (job_reports.job_publish, plan_jobs.JOB_PUBLISH_SQL),
     "job_daily_run": (job_reports.job_daily_run, plan_jobs.JOB_DAILY_RUN_SQL),
     "rule_hits_by_landing_day": (reports.rule_hits_by_landing_day, profiling.RULE_HITS_BY_LANDING_DAY_SQL),
+    "late_file_alerts": (reports.late_file_alerts, profiling.LATE_FILE_ALERTS_SQL),
+    "double_billing_suspects": (reports.double_billing_suspects, profiling.DOUBLE_BILLING_SUSPECTS_SQL),
     "price_changes_by_product": (reports.price_changes_by_product, products.PRICE_CHANGES_BY_PRODUCT_SQL),
 }
 
