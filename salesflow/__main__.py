@@ -5,6 +5,7 @@
     python -m salesflow validate --standardized IN --clean OUT --quarantine Q --as-of TS [--run-date D]
     python -m salesflow aggregate --clean IN --gold OUT
     python -m salesflow publish --clean IN --gold IN --database DB
+    python -m salesflow publish-warehouse --clean IN --gold IN [--target DATASET=SCHEMA.TABLE] [--jdbc-url URL --jdbc-properties FILE]
     python -m salesflow report NAME --tables DIR --out OUT
 
 ``--raw`` is a Parquet dataset of landed rows, or with ``--csv`` a folder of
@@ -16,9 +17,11 @@ from __future__ import annotations
 
 import argparse
 import json
+from pathlib import Path
 
 from salesflow.plans import csv_jobs, jobs, reports
 from salesflow.session import build_session
+from salesflow.sinks.tables import Connection
 
 
 def _raw(spark, path: str, is_csv: bool):
@@ -47,6 +50,12 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("--clean", required=True)
     pub.add_argument("--gold", required=True)
     pub.add_argument("--database", required=True)
+    w = sub.add_parser("publish-warehouse")
+    w.add_argument("--clean", required=True)
+    w.add_argument("--gold", required=True)
+    w.add_argument("--target", action="append", default=[], metavar="DATASET=SCHEMA.TABLE")
+    w.add_argument("--jdbc-url")
+    w.add_argument("--jdbc-properties", help="JSON file with the driver's properties, such as user and password")
     d = sub.add_parser("daily-run")
     d.add_argument("--raw", required=True)
     d.add_argument("--csv", action="store_true")
@@ -69,6 +78,11 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.aggregate_job(spark, args.clean, args.gold)
     elif args.cmd == "publish":
         result = jobs.publish_job(spark, args.clean, args.gold, args.database)
+    elif args.cmd == "publish-warehouse":
+        properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
+        connection = Connection(args.jdbc_url, properties) if args.jdbc_url else None
+        targets = dict(t.split("=", 1) for t in args.target)
+        result = jobs.publish_warehouse_job(spark, args.clean, args.gold, targets, connection)
     elif args.cmd == "daily-run":
         jobs.ensure_database(spark, args.database, f"{args.root}/warehouse")
         result = dict(

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from salesflow.plans import jobs
 from salesflow.plans.inputs import raw_rows, report_as_of
 from salesflow.session import work_dir
+from salesflow.sinks.tables import create_table_like
 
 
 def _counts(spark: SparkSession, pairs, name_col: str) -> DataFrame:
@@ -70,6 +71,21 @@ def job_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts(spark, counts.items(), "target_table")
 
 
+def job_publish_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load clean rows and summaries into the schemas that the warehouse mapping names."""
+    layout = jobs.Layout(work_dir(spark, "job_publish_warehouse"))
+    _validated(spark, tables_dir, layout)
+    gold_root = layout.gold("").rstrip("/")
+    jobs.aggregate_job(spark, layout.clean, gold_root)
+    for name, df in jobs.warehouse_sources(spark, layout.clean, gold_root).items():
+        table = jobs.WAREHOUSE_TABLES[name]
+        jobs.ensure_database(spark, table.split(".")[0], f"{layout.root}/{table.split('.')[0]}")
+        create_table_like(spark, table, df.schema)
+    counts = jobs.publish_warehouse_job(spark, layout.clean, gold_root, {})
+    rows = [(name, *jobs.WAREHOUSE_TABLES[name].split("."), n) for name, n in counts.items()]
+    return spark.createDataFrame(rows, "dataset string, target_schema string, target_table string, row_count long")
+
+
 def job_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled entry point: all four stages; rows per written dataset."""
     layout = jobs.Layout(work_dir(spark, "job_daily_run"))

@@ -20,10 +20,11 @@ from salesflow.operators import quality, summaries
 from salesflow.operators.standardize import standardize
 from salesflow.schema import STANDARD_COLUMNS, STANDARD_SCHEMA
 from salesflow.sinks.files import overwrite_parquet, write_quarantine
-from salesflow.sinks.tables import publish_tables
+from salesflow.sinks.tables import Connection, publish_tables, replace_warehouse_rows
 
 GOLD_NAMES = list(summaries.GOLD_TABLES)
 CLEAN_TARGET = "invoices"
+WAREHOUSE_TABLES = {"clean": "sales.invoices"} | {f"gold.{name}": f"insights.{name}" for name in GOLD_NAMES}
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,23 @@ def publish_job(spark: SparkSession, clean_path: str, gold_root: str, database:
     return publish_tables(spark, sources, database)
 
 
+def warehouse_sources(spark: SparkSession, clean_path: str, gold_root: str) -> dict[str, DataFrame]:
+    """The datasets that a warehouse takes, by name."""
+    gold = {f"gold.{name}": spark.read.parquet(f"{gold_root.rstrip('/')}/{name}") for name in GOLD_NAMES}
+    return {"clean": spark.read.parquet(clean_path), **gold}
+
+
+def publish_warehouse_job(
+    spark: SparkSession, clean_path: str, gold_root: str, targets: dict[str, str], connection: Connection | None = None
+) -> dict[str, int]:
+    """Load the clean table and the summaries into existing warehouse tables.
+
+    ``targets`` overrides the schema and table of datasets in
+    ``WAREHOUSE_TABLES``. Returns rows per dataset.
+    """
+    return replace_warehouse_rows(spark, warehouse_sources(spark, clean_path, gold_root), WAREHOUSE_TABLES | targets, connection)
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{loc}")

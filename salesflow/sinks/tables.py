@@ -13,7 +13,9 @@ finished.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import operator
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,25 @@ class PublishError(RuntimeError):
         super().__init__("targets left untouched: " + "; ".join(f"{k}: {v}" for k, v in mismatched.items()))
 
 
-def schema_mismatch(target: T.StructType, source: T.StructType) -> str | None:
+# Decimal digits of the whole-number types.
+DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
+
+
+def holds(target: T.DataType, source: T.DataType) -> bool:
+    """Whether ``target`` keeps every value of ``source`` unchanged."""
+    if target == source or isinstance(source, T.FloatType) and isinstance(target, T.DoubleType):
+        return True
+    digits = DIGITS.get(source)
+    if digits is None:
+        return False
+    if isinstance(target, T.DecimalType):
+        return target.precision - target.scale >= digits
+    return DIGITS.get(target, 0) > digits or isinstance(target, T.DoubleType) and digits <= 10
+
+
+def schema_mismatch(
+    target: T.StructType, source: T.StructType, fits: Callable[[T.DataType, T.DataType], bool] = operator.eq
+) -> str | None:
     """Why ``source`` cannot replace ``target``'s rows, or None if it can."""
     tgt = {f.name.lower(): f.dataType for f in target.fields}
     src = {f.name.lower(): f.dataType for f in source.fields}
@@ -36,7 +56,7 @@ def schema_mismatch(target: T.StructType, source: T.StructType) -> str | None:
         missing = sorted(set(tgt) - set(src))
         extra = sorted(set(src) - set(tgt))
         return f"columns differ (target only: {missing}, source only: {extra})"
-    wrong = [n for n in tgt if tgt[n] != src[n]]
+    wrong = [n for n in tgt if not fits(tgt[n], src[n])]
     if wrong:
         return "types differ: " + ", ".join(f"{n} {src[n].simpleString()} vs {tgt[n].simpleString()}" for n in wrong)
     return None
@@ -44,7 +64,7 @@ def schema_mismatch(target: T.StructType, source: T.StructType) -> str | None:
 
 def _aligned(df: DataFrame, target: T.StructType) -> DataFrame:
     by_lower = {c.lower(): c for c in df.columns}
-    return df.select(*[df[by_lower[f.name.lower()]].alias(f.name) for f in target.fields])
+    return df.select(*[df[by_lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in target.fields])
 
 
 def create_table_like(spark: SparkSession, name: str, schema: T.StructType) -> None:
@@ -65,27 +85,42 @@ def replace_catalog_rows(spark: SparkSession, df: DataFrame, name: str) -> int:
 
 
 @dataclass(frozen=True)
-class JdbcTarget:
-    """A JDBC table: connection URL, table name and driver properties."""
+class Connection:
+    """A database reached over JDBC: its URL and driver properties."""
 
     url: str
-    table: str
     properties: Mapping[str, str]
 
 
-def replace_jdbc_rows(spark: SparkSession, df: DataFrame, target: JdbcTarget) -> int:
-    """Truncate and reload a JDBC table, keeping its definition."""
-    current = spark.read.jdbc(target.url, target.table, properties=dict(target.properties))
-    why = schema_mismatch(current.schema, df.schema)
-    if why:
-        raise PublishError({target.table: why})
-    (
-        _aligned(df, current.schema)
-        .write.mode("overwrite")
-        .option("truncate", "true")
-        .jdbc(target.url, target.table, properties=dict(target.properties))
-    )
-    return spark.read.jdbc(target.url, target.table, properties=dict(target.properties)).count()
+def replace_warehouse_rows(
+    spark: SparkSession, sources: Mapping[str, DataFrame], targets: Mapping[str, str], connection: Connection | None = None
+) -> dict[str, int]:
+    """Replace the rows of each source's target, a ``schema.table``; returns rows per source.
+
+    Targets are tables of the database behind ``connection``, or else of the
+    session's catalog. If one doesn't match its source, or two sources share
+    one, a ``PublishError`` is raised and no target is changed. A column may
+    have a wider type than its source.
+    """
+
+    def read(name: str) -> DataFrame:
+        if connection is None:
+            return spark.table(targets[name])
+        return spark.read.jdbc(connection.url, targets[name], properties=dict(connection.properties))
+
+    schemas = {name: read(name).schema for name in sources}
+    wrong = {name: why for name, df in sources.items() if (why := schema_mismatch(schemas[name], df.schema, holds))}
+    used = Counter(targets[name].lower() for name in sources)
+    wrong |= {name: f"shares {targets[name]}" for name in sources if used[targets[name].lower()] > 1}
+    if wrong:
+        raise PublishError(wrong)
+    for name, df in sources.items():
+        rows = _aligned(df, schemas[name]).write
+        if connection is None:
+            rows.insertInto(targets[name], overwrite=True)
+        else:
+            rows.mode("overwrite").option("truncate", "true").jdbc(connection.url, targets[name], properties=dict(connection.properties))
+    return {name: read(name).count() for name in sources}
 
 
 def publish_tables(

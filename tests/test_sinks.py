@@ -4,12 +4,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow.operators import quality, versions
 from salesflow.plans import jobs
 from salesflow.schema import STANDARD_SCHEMA
 from salesflow.sinks.files import overwrite_parquet, quarantine_trend, read_quarantine, upsert_parquet, write_quarantine
-from salesflow.sinks.tables import PublishError, publish_tables
+from salesflow.sinks.tables import PublishError, holds, publish_tables, replace_warehouse_rows
 from tests.fixtures import GOLDEN_AS_OF, golden_raw
 
 
@@ -135,3 +136,24 @@ def test_daily_run_stops_at_the_first_failure(spark, scratch):
     assert spark.read.parquet(layout.gold("sales_by_month")).count() == 4
     assert spark.table(f"{db}.invoices").count() == 8
     assert spark.table(f"{db}.sales_by_month").count() == 0
+
+
+def test_warehouse_load_checks_every_target_before_changing_any(spark, scratch):
+    for db in ("test_wh_a", "test_wh_b"):
+        jobs.ensure_database(spark, db, os.path.join(scratch, db))
+    spark.sql("CREATE TABLE test_wh_a.wide (N decimal(12, 0), k string) USING parquet")
+    spark.sql("CREATE TABLE test_wh_b.narrow (k string, n smallint) USING parquet")
+    spark.sql("INSERT INTO test_wh_a.wide VALUES (1, 'old')")
+    rows = spark.createDataFrame([("a", 5), ("b", None)], "k string, n int")
+    for targets in ({"x": "test_wh_a.wide", "y": "test_wh_b.narrow"}, {"x": "test_wh_a.wide", "y": "test_wh_a.WIDE"}):
+        with pytest.raises(PublishError):
+            replace_warehouse_rows(spark, {"x": rows, "y": rows}, targets)
+        assert [r.k for r in spark.table("test_wh_a.wide").collect()] == ["old"]
+    assert replace_warehouse_rows(spark, {"x": rows}, {"x": "test_wh_a.wide"}) == {"x": 2}
+    assert {(r.k, r.N) for r in spark.table("test_wh_a.wide").collect()} == {("a", 5), ("b", None)}
+
+
+def test_only_types_that_hold_every_value_fit():
+    assert holds(T.DoubleType(), T.IntegerType()) and holds(T.LongType(), T.IntegerType())
+    assert not holds(T.DoubleType(), T.LongType()) and not holds(T.FloatType(), T.DoubleType())
+    assert holds(T.DecimalType(19, 0), T.LongType()) and not holds(T.DecimalType(19, 1), T.LongType())
