@@ -28,19 +28,21 @@ from salesflow.session import stage
 
 ANCHOR = 24
 SLICE_BYTES = 8 << 20
+STEP = 1 << 19
+POWER = np.uint64(0x100000001B3)
 
 
 def rolling(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each position; shorter at the end."""
-    power, width, value = np.uint64(0x100000001B3), 1, data.astype(np.uint64) + np.uint64(1)
+    width, value = 1, data.astype(np.uint64) + np.uint64(1)
     total, covered = np.zeros_like(value), 0
     while True:
         if size & width:
-            total[: len(total) - covered] += value[covered:] * power ** np.uint64(covered)
+            total[: len(total) - covered] += value[covered:] * POWER ** np.uint64(covered)
             covered += width
         if 2 * width > size:
             return words.mix(total)
-        value[:-width] += value[width:] * power ** np.uint64(width)
+        value[:-width] += value[width:] * POWER ** np.uint64(width)
         width *= 2
 
 
@@ -54,6 +56,28 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def anchor_positions(data: np.ndarray, size: int) -> np.ndarray:
+    """Where the anchor of the ``size`` bytes from each position begins.
+
+    Works through the data in steps: hashes take eight times its memory.
+    """
+    places = np.empty(len(data) - size + 1, np.int64 if len(data) >> 31 else np.int32)
+    for a in range(0, len(places), STEP):
+        b = min(a + STEP, len(places))
+        hashes = rolling(data[a : b + size - 1], ANCHOR)[: b - a + size - ANCHOR]
+        packed = (hashes >> np.uint64(24) << np.uint64(24)) | np.arange(len(hashes), dtype=np.uint64)
+        places[a:b] = (sliding_minimum(packed, size - ANCHOR + 1) & np.uint64(0xFFFFFF)).astype(np.int64) + a
+    return places
+
+
+def hash_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The hashes of the anchors that begin at ``places``, as ``rolling`` gives them."""
+    total = np.zeros(len(places), np.uint64)
+    for i in reversed(range(ANCHOR)):
+        total = total * POWER + data[places + i] + np.uint64(1)
+    return words.mix(total)
+
+
 def spans(texts: pa.Array, size: int) -> tuple[np.ndarray, pd.DataFrame]:
     """The bytes of all texts, and their spans.
 
@@ -67,18 +91,19 @@ def spans(texts: pa.Array, size: int) -> tuple[np.ndarray, pd.DataFrame]:
     names = ["text", "origin", "low", "high", "anchor", "key"]
     if len(data) < size:
         return data, pd.DataFrame({name: np.zeros(0, np.int64) for name in names})
-    hashes = rolling(data, ANCHOR)
-    packed = (hashes[: len(data) - ANCHOR + 1] >> np.uint64(24) << np.uint64(24)) | np.arange(len(data) - ANCHOR + 1, dtype=np.uint64)
-    anchors = (sliding_minimum(packed, size - ANCHOR + 1) & np.uint64(0xFFFFFF)).astype(np.int32)
-    room = np.repeat(ends, lengths)[: len(anchors)]
-    inside = np.arange(size, len(anchors) + size) <= room
+    anchors = anchor_positions(data, size)
+    inside = np.ones(len(data), bool)
+    short = np.minimum(lengths, size - 1)
+    inside[words.ragged(ends - short, short)] = False
+    inside = inside[: len(anchors)]
     new = np.ones(len(anchors) + 1, bool)
-    new[1:-1] = (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1]) | (room[1:] != room[:-1])
+    new[1:-1] = (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1])
     edges = np.flatnonzero(new)
     low, high = edges[:-1], edges[1:] - 1
     low, high = low[inside[low]], high[inside[low]]
     text = np.searchsorted(ends, low, side="right")
-    return data, pd.DataFrame(dict(zip(names, (text, (ends - lengths)[text], low, high, anchors[low].astype(np.int64), hashes[anchors[low]].view(np.int64)), strict=True)))
+    anchor = anchors[low].astype(np.int64)
+    return data, pd.DataFrame(dict(zip(names, (text, (ends - lengths)[text], low, high, anchor, hash_at(data, anchor).view(np.int64)), strict=True)))
 
 
 def shared_anchors(documents: DataFrame, size: int, buckets: int) -> DataFrame:

@@ -130,3 +130,13 @@ def test_backoff_scores_known_texts_above_the_base(spark, documents):
     assert scored[0].score > scored[0].base_score
     assert scored[0].train_tokens == 240
     assert by_id(backoff.score_texts(documents, documents["doc_id"] < 5)).keys() == {i for i, _ in TEXTS if i}
+
+
+def test_anchors_do_not_depend_on_the_step(monkeypatch):
+    import numpy as np
+
+    data = np.random.default_rng(3).integers(97, 100, 5000).astype(np.uint8)
+    whole = repeats.anchor_positions(data, 50)
+    monkeypatch.setattr(repeats, "STEP", 64)
+    assert (repeats.anchor_positions(data, 50) == whole).all()
+    assert (repeats.hash_at(data, whole) == repeats.rolling(data, repeats.ANCHOR)[whole]).all()
