@@ -28,6 +28,7 @@ from salesflow.llm.tokens import WordTokenizer
 from salesflow.session import stage
 
 END = 0
+SLICE = 2 << 20
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, ids array<int>, part int, rank long"
 
 
@@ -77,7 +78,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = WordTokenizer(tokenizer), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for batch in words.slices(batches, "text", 8 << 20):
+        for batch in words.slices(batches, "text", SLICE):
             ids, starts = encoder.encode(batch["text"])
             ends = starts[1:] + np.arange(1, len(starts))
             ids = np.insert(ids, starts[1:], END)
