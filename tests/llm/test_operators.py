@@ -1,6 +1,8 @@
 """Corpus operators over small tables with odd rows, against plain definitions."""
 
+import math
 import os
+from collections import Counter
 
 import pytest
 
@@ -132,6 +134,39 @@ def test_backoff_scores_known_texts_above_the_base(spark, documents):
     assert by_id(backoff.score_texts(documents, documents["doc_id"] < 5)).keys() == {i for i, _ in TEXTS if i}
 
 
+@pytest.mark.parametrize("most", [2, 2048])
+def test_backoff_counts_all_pairs(spark, most):
+    # Made-up texts; whichever words count as frequent, each context's probabilities follow from all its pairs.
+    train = ["a b c", "a b d", "a c", "b c e a b", "", "e e a", "c a b"] * 2 + ["f g", "g"]
+    asked = ["a b c", "f g", "g f", "e z a", "d b", "z z", ""]
+    frame = spark.createDataFrame(list(enumerate(train + asked)), "doc_id long, text string")
+    scored = by_id(backoff.score_texts(frame, frame["doc_id"] < len(train), most))
+
+    split = lambda text: [*text.split(), "."]
+    single = Counter(w for t in train for w in split(t))
+    pairs = Counter(p for t in train for p in zip([".", *split(t)], split(t), strict=False))
+    total = sum(single.values())
+    keep, keep_pairs = (backoff.discounts(Counter(c.values())) for c in (single, pairs))
+    left = lambda n, keep: n * (keep[n] if n <= 5 else 1)
+    unseen = max(1 - sum(left(n, keep) for n in single.values()) / total, 1 / (total + len(single) + 1))
+    chance = lambda w: left(single[w], keep) / total if w in single else unseen
+
+    def probability(v, w):
+        if v not in single:
+            return chance(w)
+        after = {x: left(n, keep_pairs) / single[v] for (y, x), n in pairs.items() if y == v}
+        spare = 1 - sum(after.values())
+        if spare < 1e-9:
+            after, spare = {x: p * (1 - 1e-6) for x, p in after.items()}, 1e-6
+        return after[w] if w in after else spare * chance(w) / max(1 - sum(map(chance, after)), unseen)
+
+    for i, text in enumerate(train + asked):
+        row = scored[i]
+        assert row.score == pytest.approx(sum(math.log10(probability(v, w)) for v, w in zip([".", *split(text)], split(text), strict=False)), abs=1e-5)
+        assert (row.n_tokens, row.n_known) == (len(split(text)), sum(w in single for w in split(text)))
+        assert row.base_score == pytest.approx(sum(math.log10((single[w] + 1) / (total + len(single) + 1)) for w in split(text)))
+
+
 def test_anchors_do_not_depend_on_the_step(monkeypatch):
     import numpy as np
 
