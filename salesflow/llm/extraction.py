@@ -3,8 +3,8 @@
 Pages of one host share a template. Some of them are aligned with each other
 by simple tree matching: nodes whose text stays constant belong to the
 template, nodes whose text varies are slots. The wrapper of a host is the path
-to the container that holds most of the varying text outside links, and the
-constant texts within it. Every page of the host is then read through it.
+to the lowest container that holds all varying text outside menus and other
+side elements, and the constant texts within it. Every page of the host is then read through it.
 """
 
 from __future__ import annotations
@@ -149,7 +149,7 @@ def induce(pages: list[str]) -> tuple[str, list[str]]:
     while True:
         inner = [(varying(child), child) for child in node.nodes() if child.tag in CONTAINERS]
         mass, child = max(inner, key=lambda x: x[0], default=(0, None))
-        if not mass or 2 * mass < varying(node):
+        if not mass or mass < varying(node):
             break
         path.append(child.key)
         node = child

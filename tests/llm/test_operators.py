@@ -72,6 +72,18 @@ def test_extraction_keeps_the_article_only(spark):
     assert (found[6], found[7], found[8]) == ("", "", "bare <")
 
 
+def extracted(spark, pages):
+    rows = [(i, "http://h.example/x", page) for i, page in enumerate(pages)]
+    found = extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_extraction_keeps_a_title_beside_a_nested_body(spark):
+    page = '<body><div>Our site</div><article><h1>Title {0}</h1><div class="lead">Lead {0}</div><div class="body"><p>{1}</p></div></article></body>'
+    texts = extracted(spark, [page.format(i, f"long text {i} " * 20) for i in range(6)])
+    assert texts[2] == "Title 2\nLead 2\n" + ("long text 2 " * 20).strip()
+
+
 def test_toxicity_learns_beginnings_of_words(spark, documents):
     # Made-up insults: "zorg" with endings that differ between training and test.
     text = lambda i, toxic: f"plain words number {i} here" + (f" context{i} zorg{'abcdef'[i % 6]} there" if toxic else "")
