@@ -29,9 +29,11 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 CONTAINERS = {"article", "body", "center", "div", "html", "main", "section", "table", "tbody", "td", "tr"}
+NEVER_SIDE = {"article", "body", "main"}
 LEFT_OUT = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
 SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:no|has|with|without)[_-]\S+", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -53,7 +55,8 @@ class Node:
 
 def element(tag: str, attributes: str) -> Node:
     named = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
-    names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".strip()
+    # Names such as no-sidebar tell what is around or inside an element, not what it is.
+    names = "" if tag in NEVER_SIDE else LAYOUT_NAMES.sub("", f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}").strip()
     hidden = "hidden" in named or named.get("aria-hidden") == "true"
     return Node(tag, f"{tag}.{named['class'].split()[0]}" if named.get("class", "").split() else tag, tag in LEFT_OUT or hidden or bool(names and SIDE_NAMES.search(names)))
 

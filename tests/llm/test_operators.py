@@ -84,6 +84,12 @@ def test_extraction_keeps_a_title_beside_a_nested_body(spark):
     assert texts[2] == "Title 2\nLead 2\n" + ("long text 2 " * 20).strip()
 
 
+@pytest.mark.parametrize("opening", ['<body class="no-sidebar"><div>', '<body class="header"><div>', '<body><div class="page has-sidebar">', '<body><div style="overflow:hidden">', '<body><div title="hidden id=menu">'])
+def test_extraction_drops_no_content_for_a_name(spark, opening):
+    page = opening + '<p>text {0}</p><div hidden>secret {0}</div><div class="sidebar">side {0}</div></div></body>'
+    assert extracted(spark, [page.format(i) for i in range(5)]) == [f"text {i}" for i in range(5)]
+
+
 def test_toxicity_learns_beginnings_of_words(spark, documents):
     # Made-up insults: "zorg" with endings that differ between training and test.
     text = lambda i, toxic: f"plain words number {i} here" + (f" context{i} zorg{'abcdef'[i % 6]} there" if toxic else "")
