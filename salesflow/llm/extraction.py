@@ -1,27 +1,31 @@
 """Extract the main text of web pages with wrappers learned for each host.
 
-Pages of one host share a template. Some of them are aligned with each other
-by simple tree matching: nodes whose text stays constant belong to the
-template, nodes whose text varies are slots. The wrapper of a host is the path
-to the lowest container that holds all varying text outside menus and other
-side elements, and the constant texts within it. Every page of the host is then read through it.
+Pages of one host that have the same containers share a layout. Texts that all
+pages of a layout have in the same place belong to its template, all others
+are content. The wrapper of a layout is the path to the lowest container that
+holds all content outside menus and other side elements, and the template's
+texts within it. Every page is then read through the wrapper of its layout.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.llm import words
 from salesflow.session import stage
 
-SAMPLES = 8
-WRAPPER = "host string, path string, constant array<string>"
+SURE = 4
+BLOCKS = "layout long, paths array<string>, keys array<long>, texts array<string>"
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[/!?a-zA-Z][^<>]*\Z", re.S)
 RAW_END = {name: re.compile(rf"</{name}\s*>|\Z", re.I) for name in ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg")}
@@ -39,7 +43,7 @@ SPACE = re.compile(r"\s+")
 
 @dataclass
 class Node:
-    """An element: ``key`` is its tag with its class, ``texts`` its own blocks of text."""
+    """An element: ``key`` is its tag with its class."""
 
     tag: str
     key: str = ""
@@ -49,9 +53,6 @@ class Node:
     def nodes(self) -> list[Node]:
         return [c for c in self.children if isinstance(c, Node)]
 
-    def own_text(self) -> str:
-        return SPACE.sub(" ", html.unescape("".join(c for c in self.children if isinstance(c, str)))).strip()
-
 
 def element(tag: str, attributes: str) -> Node:
     named = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
@@ -92,104 +93,74 @@ def parse(page: str) -> Node:
     return root
 
 
-def blocks(node: Node) -> list[str]:
-    """The texts below a node in page order, without elements that hold no content."""
+def blocks(node: Node, path: str = "html/") -> list[tuple[str, str]]:
+    """The texts below a node in page order with their containers, without elements that hold no content."""
     found, run = [], []
     for child in [*node.children, None]:
         if isinstance(child, str):
             run.append(child)
             continue
         if text := SPACE.sub(" ", html.unescape("".join(run))).strip():
-            found.append(text)
+            found.append((path, text))
         run = []
         if child is not None and not child.side:
-            found += blocks(child)
+            found += blocks(child, f"{path}{child.key}/" if child.tag in CONTAINERS else path)
     return found
 
 
-def tree_match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """The size of the largest match that keeps order and ancestry, and its pairs of nodes."""
-    if a.key != b.key:
-        return 0, []
-    left, right = a.nodes(), b.nodes()
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    below = {}
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            size, pairs = tree_match(x, y)
-            below[i, j] = size, pairs
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size)
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        size, inner = below[i, j]
-        if size and best[i][j] == best[i - 1][j - 1] + size:
-            pairs += inner
-            i, j = i - 1, j - 1
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return best[-1][-1] + 1, pairs
-
-
-def induce(pages: list[str]) -> tuple[str, list[str]]:
-    """The path of the content's container, and the constant texts in it, of a host's pages."""
-    trees = sorted((parse(page) for page in pages), key=lambda tree: len("".join(blocks(tree))))
-    reference = trees[len(trees) // 2]
-    texts: dict[int, list[str]] = defaultdict(list)
-    for tree in trees:
-        for mine, other in tree_match(reference, tree)[1]:
-            texts[id(mine)].append(other.own_text())
-
-    def varying(node: Node) -> int:
-        if node.side:
-            return 0
-        seen = texts[id(node)]
-        own = sum(map(len, seen)) if len(set(seen)) > 1 or len(trees) == 1 else 0
-        return own + sum(map(varying, node.nodes()))
-
-    path, node = [reference.key], reference
-    while True:
-        inner = [(varying(child), child) for child in node.nodes() if child.tag in CONTAINERS]
-        mass, child = max(inner, key=lambda x: x[0], default=(0, None))
-        if not mass or mass < varying(node):
-            break
-        path.append(child.key)
-        node = child
-    constant = set()
-    todo = [node] if len(trees) >= SAMPLES // 2 else []
-    while todo:
-        todo += (inner := todo.pop()).nodes()
-        seen = texts[id(inner)]
-        if len(seen) == len(trees) and seen[0] and len(set(seen)) == 1:
-            constant.add(seen[0])
-    return "/".join(path), sorted(constant)
-
-
-def extract(page: str | None, path: str | None, constant: list[str] | None) -> str:
-    """The main text of a page by its host's wrapper; all content where the path leads nowhere."""
+def containers(node: Node, path: str = "html/") -> set[str]:
+    """The paths of a page's containers. Those within articles and tables are content, not layout."""
+    found = {path}
+    for child in node.nodes():
+        if not child.side and child.tag != "table":
+            inner = f"{path}{child.key}/" if child.tag in CONTAINERS else path
+            found |= {inner} if child.tag == "article" else containers(child, inner)
+    return found
+
+
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def read(page: str | None) -> tuple[int, list[str], list[int], list[str]]:
+    """A page's layout, and the container, key and text of its blocks; the key stands for text and container."""
     tree = parse(page or "")
-    found = [tree]
-    for key in (path or "").split("/")[1:]:
-        found = [child for node in found for child in node.nodes() if child.key == key and not child.side]
-    texts = [text for node in found or [tree] for text in blocks(node)]
-    template = set(constant if constant is not None else [])
-    return "\n".join(text for text in texts if text not in template)
+    found = blocks(tree)
+    return digest(" ".join(sorted(containers(tree)))), [p for p, _ in found], [digest(p + t) for p, t in found], [t for _, t in found]
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper for each ``host``, from up to eight of its pages, chosen by a hash of their content."""
-    hashed = pages.filter("html is not null").withColumn("_hash", F.xxhash64("html"))
-    chosen = hashed.groupBy("host", F.pmod("_hash", F.lit(SAMPLES)).alias("_part")).agg(F.min(F.struct("_hash", "page_id")).alias("_page"))
-    chosen = stage(chosen.select("host", "_page.page_id"), "sample-pages").withColumnRenamed("host", "_host")
-    same = pages["page_id"].eqNullSafe(chosen["page_id"]) & pages["host"].eqNullSafe(chosen["_host"])
-    samples = pages.join(chosen, same, "left_semi").select("host", "html")
+    """For each ``host`` and ``layout`` the ``path`` of the content and the keys of ``constant`` texts.
 
-    def wrap(group: pd.DataFrame) -> pd.DataFrame:
-        path, constant = induce(sorted(set(group["html"].dropna()))[: 2 * SAMPLES])
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "path": [path], "constant": [constant]})
+    All pages count. Where all have the same texts, there is no telling content
+    from template, and everything is content. With two or three different
+    pages, texts they share only help to find the path.
+    """
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches, "html"):
+            rows = []
+            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+                layout, paths, keys, _ = read(page)
+                # An entry without a path stands for the whole page.
+                rows += [(host, layout, path, key) for key, path in {**dict(zip(keys, paths, strict=True)), digest(str(keys)): ""}.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.int64(), pa.string(), pa.int64()), strict=True)], ["host", "layout", "path", "key"])
 
-    return stage(samples.groupBy("host").applyInPandas(wrap, WRAPPER), "wrappers")
+    @F.pandas_udf("string")
+    def shared(first: pd.Series, last: pd.Series) -> pd.Series:
+        common = [os.path.commonprefix([a or "", b or ""]) for a, b in zip(first, last, strict=True)]
+        return pd.Series([c[: c.rfind("/") + 1] for c in common], dtype=object)
+
+    found = pages.filter("html is not null").select("host", "html").mapInArrow(texts, "host string, layout long, path string, key long")
+    counted = stage(found.groupBy("host", "layout", "path", "key").agg(F.count("*").alias("n")), "page-texts")
+    sizes = counted.filter("path = ''").groupBy("host", "layout").agg(F.sum("n").alias("pages"), F.count("*").alias("different"))
+    constant = (F.col("n") == F.col("pages")) & (F.col("different") > 1)
+    content = F.when(~constant, F.col("path"))
+    # The first and the last path in order share what all paths share.
+    wrappers = counted.filter("path != ''").join(sizes, ["host", "layout"]).groupBy("host", "layout").agg(
+        F.min(content).alias("first"), F.max(content).alias("last"), F.collect_list(F.when(constant & (F.col("different") >= SURE), F.col("key"))).alias("constant")
+    )
+    return stage(wrappers.select("host", "layout", shared("first", "last").alias("path"), "constant"), "wrappers")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -200,15 +171,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
     without content, have an empty text. Pages with a NULL or malformed address
     share one wrapper. Existing columns ``text`` and ``host`` are replaced.
     """
-    hosted = pages.drop("text", "host").withColumn("host", F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)))
-    wrappers = learn_wrappers(hosted).withColumnRenamed("host", "_host")
-
-    @F.pandas_udf("string")
-    def text(page: pd.Series, path: pd.Series, constant: pd.Series) -> pd.Series:
-        return pd.Series([extract(*row) for row in zip(page, path, constant, strict=True)], dtype=object)
-
-    joined = hosted.join(wrappers, hosted["host"].eqNullSafe(wrappers["_host"]), "left")
-    return joined.withColumn("text", text("html", "path", "constant")).drop("host", "_host", "path", "constant")
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
+    hosted = pages.drop("text", "host").withColumn("host", host)
+    wrappers = learn_wrappers(hosted).select(F.col("host").alias("_host"), F.col("layout").alias("_layout"), F.col("path").alias("_path"), F.col("constant").alias("_constant"))
+
+    @F.pandas_udf(BLOCKS)
+    def parts(page: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([read(x) for x in page], columns=["layout", "paths", "keys", "texts"])
+
+    parsed = hosted.withColumn("_page", parts("html"))
+    joined = parsed.join(wrappers, (parsed["host"] == wrappers["_host"]) & (parsed["_page.layout"] == wrappers["_layout"]), "left")
+    kept = F.filter(F.arrays_zip("_page.paths", "_page.keys", "_page.texts"), lambda b: b["paths"].startswith(F.coalesce("_path", F.lit(""))) & ~F.coalesce(F.array_contains("_constant", b["keys"]), F.lit(False)))
+    text = F.array_join(F.transform(kept, lambda b: b["texts"]), "\n")
+    return joined.withColumn("text", text).drop("host", "_page", "_host", "_layout", "_path", "_constant")
 
 
 def extract_pages(spark: SparkSession, tables: str) -> DataFrame:

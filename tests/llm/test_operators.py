@@ -90,6 +90,13 @@ def test_extraction_drops_no_content_for_a_name(spark, opening):
     assert extracted(spark, [page.format(i) for i in range(5)]) == [f"text {i}" for i in range(5)]
 
 
+def test_extraction_reads_each_layout_of_a_host(spark):
+    post = '<body><div class="top">Our site</div><div class="post"><h1>Post {0}</h1><p>text {0}</p></div><div class="end">Write to us</div></body>'
+    shop = '<body><div class="bar">Our shop</div><div class="item"><div class="box"><p>Item {0}</p><p>Price</p></div></div></body>'
+    texts = extracted(spark, [(shop if i % 10 == 0 else post).format(i) for i in range(60)] + [shop.format(0)] * 5)
+    assert texts[:60] == [f"Item {i}" if i % 10 == 0 else f"Post {i}\ntext {i}" for i in range(60)]
+
+
 def test_toxicity_learns_beginnings_of_words(spark, documents):
     # Made-up insults: "zorg" with endings that differ between training and test.
     text = lambda i, toxic: f"plain words number {i} here" + (f" context{i} zorg{'abcdef'[i % 6]} there" if toxic else "")
