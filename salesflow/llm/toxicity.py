@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm import words
@@ -25,7 +25,7 @@ from salesflow.session import stage
 
 TRAINING_ROWS = 20_000
 PATTERNS = 5_000
-SPECIFIC, CLEAN_SHARE = 4.0, 0.002
+SPECIFIC, CLEAN_SHARE, SURE = 4.0, 0.02, 1.645
 ADDRESSED, NEGATED, REPORTED = 1.25, 0.6, 0.6
 THREAT = 3.0
 
@@ -37,11 +37,27 @@ THREATS = {"kill", "murder", "strangle", "stab", "töten", "umbringen", "tuer",
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
+def clauses(split: words.Words) -> np.ndarray:
+    """The number of the clause that each word belongs to."""
+    ends = np.array([w[-1] in ".!?;:" for w in split.vocabulary.to_pylist()], bool)
+    owner = split.owners()
+    new = np.ones(len(owner), bool)
+    new[1:] = ends[split.codes[:-1]] | (owner[1:] != owner[:-1])
+    return np.cumsum(new) - 1
+
+
+def least_share(part: Column, whole: Column) -> Column:
+    """The lower confidence bound of a share (Wilson's)."""
+    share, z = part / whole, SURE**2 / whole
+    return (share + z / 2 - F.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
+
+
 def training_words(labelled: DataFrame) -> DataFrame:
     """The number of contexts in which each word occurs in toxic and in clean texts.
 
     A context is the word before. Copies of one text repeat its contexts, so
-    their rare words don't pass for a pattern of toxic language.
+    their rare words don't pass for a pattern of toxic language. Clauses that
+    negate or report are left out of both, since clean texts quote insults there.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +70,9 @@ def training_words(labelled: DataFrame) -> DataFrame:
             before[split.starts[:-1][split.counts() > 0]] = -1
             toxic = np.repeat(batch["toxic"].to_numpy(), split.counts()) == 1
             hashes = np.append(words.hash_words(pa.array(names)), np.uint64(0)).view(np.int64)
-            rows = pd.DataFrame({"word": codes, "context": hashes[before], "toxic": toxic}).drop_duplicates()
+            clause = clauses(split)
+            indirect = np.isin(clause, clause[names.isin(NEGATIONS | REPORTS)[codes]])
+            rows = pd.DataFrame({"word": codes, "context": hashes[before], "toxic": toxic})[~indirect].drop_duplicates()
             columns = [pa.array(names[rows.word.to_numpy()], pa.string()), pa.array(rows.context.to_numpy()), pa.array(rows.toxic.to_numpy())]
             yield pa.RecordBatch.from_arrays(columns, ["word", "context", "toxic"])
 
@@ -86,7 +104,7 @@ def learn_insults(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_
         starts.groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .filter(F.col("toxic") >= max(3, toxic // 200))
         .withColumn("weight", odds)
-        .filter((F.col("weight") >= SPECIFIC) & (F.col("clean") <= F.col("toxic") * CLEAN_SHARE))
+        .filter((F.col("weight") >= SPECIFIC) & (least_share(F.col("clean"), F.col("toxic") + F.col("clean")) <= CLEAN_SHARE))
         .orderBy(F.desc("toxic"), "start").limit(PATTERNS)
     )
     found = {r.start: r.weight for r in specific.collect()}
@@ -96,11 +114,10 @@ def learn_insults(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_
 def clause_scores(split: words.Words, insults: dict[str, float]) -> np.ndarray:
     """The summed weights of the matched clauses of each text."""
     kinds = np.zeros(len(split.vocabulary), np.int8)
-    weights, ends = np.zeros(len(kinds)), np.zeros(len(kinds), bool)
+    weights = np.zeros(len(kinds))
     start = re.compile("|".join(map(re.escape, sorted(insults, key=len, reverse=True))) or r"(?!)")
     for i, word in enumerate(split.vocabulary.to_numpy(zero_copy_only=False)):
         form = EDGES.sub("", word).lower()
-        ends[i] = word[-1] in ".!?;:"
         if found := start.match(form):
             kinds[i], weights[i] = 1, insults[found[0]]
         elif form in THREATS:
@@ -112,11 +129,9 @@ def clause_scores(split: words.Words, insults: dict[str, float]) -> np.ndarray:
         elif form in REPORTS:
             kinds[i] = 5
     roles, owner = kinds[split.codes], split.owners()
-    new = np.ones(len(roles), bool)
-    new[1:] = ends[split.codes[:-1]] | (owner[1:] != owner[:-1])
-    clause = np.cumsum(new) - 1
-    clauses = int(clause[-1]) + 1 if len(clause) else 0
-    has = lambda role: np.bincount(clause[roles == role], minlength=clauses) > 0
+    clause = clauses(split)
+    size = int(clause[-1]) + 1 if len(clause) else 0
+    has = lambda role: np.bincount(clause[roles == role], minlength=size) > 0
     addressed, reported = has(3), has(5)
     at = np.flatnonzero((roles == 1) | (roles == 2))
     negated = np.zeros(len(at), bool)

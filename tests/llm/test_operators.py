@@ -109,6 +109,16 @@ def test_toxicity_learns_beginnings_of_words(spark, documents):
     assert toxicity.score_toxicity(documents, {}, -1.0).filter("toxicity < 0.5").count() == len(TEXTS)
 
 
+@pytest.mark.parametrize("clean", [["they are not zorg at all"], [f"well {i}. he{i} said you{i} zorg" for i in range(30)], ["one plain zorg here"]])
+def test_toxicity_learns_insults_that_clean_texts_quote(spark, clean):
+    # Made-up insult: "zorg", which clean texts deny, report or use once.
+    texts = [(f"plain words number {i} here" + f" context{i} zorg there" * (i % 3 == 0), int(i % 3 == 0)) for i in range(300)]
+    rows = [(i, *row) for i, row in enumerate(texts + [(text, 0) for text in clean])]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    insults, _ = toxicity.learn_insults(data.drop("toxic"), data.select("doc_id", "toxic"))
+    assert any("zorg".startswith(start) for start in insults)
+
+
 def test_search_finds_shared_words_and_no_own_row(documents, empty):
     rows = search.search_texts(documents, documents, 3).toPandas()
     assert (rows.query_id != rows.doc_id).all()
