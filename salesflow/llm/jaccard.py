@@ -1,8 +1,7 @@
 """Link documents whose sets of word shingles are alike, without loss.
 
-Documents are rows and shingles are columns of a sparse incidence matrix; its
-product with itself counts the shingles that two documents share. The product
-is taken in column blocks (hash buckets of shingles). Two documents can only
+Shingles are dealt to hash buckets, where each document's shingles that others
+have too are counted. Two documents can only
 reach the similarity if they share enough of their smallest shingles by hash
 order, a bound that follows from their sizes alone. Rows below their bound
 leave before any pair is formed. Rows of equal sets are merged first.
