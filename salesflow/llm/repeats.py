@@ -1,12 +1,10 @@
 """Remove passages that repeat from earlier documents, keeping the first copy.
 
-The longest previous factor of a text position is the longest string there
-that also starts earlier. In suffix order it is found next to the position: at
-the nearest suffixes above and below that start earlier. A byte goes if a
-factor of at least ``size`` bytes from a document with a smaller id covers it.
+A byte goes if a string of ``size`` bytes that a document with a smaller id also
+has covers it. Longer repeats are covered by such strings.
 
-The suffixes are sorted in parts, such that equal strings of ``size`` bytes
-always share one. Each such string belongs to the smallest hash among its
+The strings are sorted in parts, such that equal ones always share a part, and
+each takes the smallest id among its equals. Each such string belongs to the smallest hash among its
 short substrings, its anchor, so equal strings have equal anchors. Anchors
 that occur in one document only need no sorting. The strings of one anchor in
 one document overlap and travel as one span; equal spans travel once.
@@ -151,8 +149,7 @@ def shared_anchors(documents: DataFrame, size: int, buckets: int) -> DataFrame:
 def earliest(texts: list[bytes], docs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For each string of ``size`` bytes in the texts, the smallest document that has it.
 
-    Sorts the suffixes; those that agree in ``size`` bytes are neighbours, and
-    the earliest of them is the source of all others' previous factors.
+    Sorts the strings, so that equal ones are neighbours.
     Returns the documents and where each text's strings begin.
     """
     counts = np.array([len(t) - size + 1 for t in texts], np.int64)
