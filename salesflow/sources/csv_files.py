@@ -6,7 +6,8 @@ mixed up. This reader keeps Spark's parallel file scan but binds per file:
 
 1. Each file is read as text and split into numbered lines, so line numbers
    survive; a file is the unit of work (daily landing files are small).
-2. Line 1 of a file is its header, which every line of the file carries.
+2. Line 1 of a file is its header. It is parsed once, before the lines
+   become rows, so that a row carries its header but not its whole file.
 3. Fields are split under RFC 4180 quoting with a regular expression
    (commas inside quotes do not split, a doubled quote is one quote) and
    bound to the feed column names by their position in the file's header.
@@ -51,18 +52,20 @@ def parse_fields(line: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(source_file, line_no, line, header_line) for every line of every file in ``folder``.
+    """Every line of every file in ``folder``: (source_file, line_no, line, header_line, header).
 
+    ``header`` has the field values of ``header_line``, the file's first line.
     Files are read whole (one row per file) and split on line breaks, which
     keeps each line's 1-based position.
     """
     files = spark.read.text(folder, wholetext=True).select(
         F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        _without_bom(F.regexp_extract("value", r"^[^\n]*?(?=\r?\n|$)", 0)).alias("header_line"),
         F.split("value", r"\r?\n").alias("lines"),
     )
-    return files.select(
-        "source_file", _without_bom(F.col("lines")[0]).alias("header_line"), F.posexplode("lines").alias("pos", "line")
-    ).select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "header_line")
+    parsed = files.select("source_file", "header_line", parse_fields(F.col("header_line")).alias("header"), "lines")
+    lines = parsed.select("source_file", "header_line", "header", F.posexplode("lines").alias("pos", "line"))
+    return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "header_line", "header")
 
 
 def _without_bom(line: Column) -> Column:
@@ -70,17 +73,13 @@ def _without_bom(line: Column) -> Column:
 
 
 def numbered_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their file's header fields.
+    """Data lines, with ``raw_fields``: the line's fields with their quoting.
 
-    Adds ``header`` (the header's field values) and ``raw_fields`` (the
-    line's fields with their quoting). Line 1, blank lines and repeats of
-    the header are dropped.
+    Line 1, blank lines and repeats of the header are dropped.
     """
     data = lines.where(F.col("line_no") > 1)
     data = data.where((F.trim(F.col("line")) != "") & (_without_bom(F.col("line")) != F.col("header_line")))
-    return data.withColumns(
-        {"header": parse_fields(F.col("header_line")), "raw_fields": split_fields(F.col("line"))}
-    )
+    return data.withColumn("raw_fields", split_fields(F.col("line")))
 
 
 def bind_by_header(data: DataFrame, columns: Sequence[str] = tuple(FEED_COLUMNS)) -> DataFrame:
@@ -89,15 +88,9 @@ def bind_by_header(data: DataFrame, columns: Sequence[str] = tuple(FEED_COLUMNS)
     Columns missing from a header, and fields missing at the end of a short
     line, are NULL; fields beyond the header are ignored.
     """
-    fields = F.transform(F.col("raw_fields"), unquote)
-    bound = []
-    for name in columns:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        value = F.when(
-            (pos > 0) & (pos <= F.size(F.col("header"))), F.try_element_at(fields, pos.cast("int"))
-        )
-        bound.append(value.alias(name))
-    return data.select(*bound, "source_file", "line_no")
+    place = {name: F.nullif(F.array_position("header", F.lit(name)), F.lit(0)).cast("int") for name in columns}
+    values = data.select(F.transform("raw_fields", unquote).alias("fields"), "header", "source_file", "line_no")
+    return values.select(*(F.try_element_at("fields", place[name]).alias(name) for name in columns), "source_file", "line_no")
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:

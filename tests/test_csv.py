@@ -2,6 +2,8 @@
 
 import csv
 import os
+import subprocess
+import sys
 
 from salesflow.plans import csv_jobs
 from salesflow.schema import FEED_COLUMNS
@@ -91,3 +93,34 @@ def test_standardize_folder_keeps_every_line(spark, scratch):
     assert out.columns[-2:] == ["source_file", "line_no"]
     row = out.where("invoice_id = 'I2'").first()
     assert row.product_description == 'He said "hi"' and row.quantity == 3 and row.invoice_ts is None
+
+
+def test_a_line_does_not_carry_its_file(spark, scratch):
+    _write(scratch)
+    plan = csv_jobs.scan_folder(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    generate = next(line for line in plan.splitlines() if "Generate posexplode" in line)
+    carried = generate.split("), [", 1)[1].split("]")[0]
+    assert "header" in carried and "lines" not in carried
+
+
+READ_IN_A_SMALL_HEAP = """
+import sys
+from salesflow.plans import csv_jobs
+from salesflow.session import build_session
+spark = build_session("local[2]", **{"spark.driver.memory": "1g"})
+csv_jobs.scan_folder(spark, sys.argv[1]).write.parquet(sys.argv[2])
+"""
+
+
+def test_a_large_file_fits_into_a_small_heap(spark, scratch):
+    # 100,000 copies of one made-up line of 200 bytes.
+    line = ",".join(ROW_A) + "," + "x" * (199 - len(",".join(ROW_A)))
+    with open(os.path.join(scratch, "large.csv"), "w", encoding="utf-8") as fh:
+        fh.write(f"{HEADER_A},Notes\n" + f"{line}\n" * 100_000)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")} | {"PYTHONPATH": root}
+    out = os.path.join(scratch, "out")
+    subprocess.run([sys.executable, "-c", READ_IN_A_SMALL_HEAP, os.path.join(scratch, "large.csv"), out], env=env, check=True, timeout=300)
+    rows = spark.read.parquet(out)
+    assert rows.count() == 100_000 and rows.distinct().count() == 100_000
+    assert rows.drop("line_no").distinct().count() == 1
