@@ -139,10 +139,14 @@ def delete_documents(index: LineIndex, documents: DataFrame) -> LineIndex:
 
 
 def later_lines(index: LineIndex) -> DataFrame:
-    """For each document, the ``keys`` of its lines that a document with a smaller id holds."""
+    """For each document, the ``keys`` of its lines that a document with a smaller id holds.
+
+    Each join has stored rows or its own exchange on both sides, so that Spark
+    can split the rows of a line that very many documents hold.
+    """
     shared = perhaps_held(index.references.select(*LINE).distinct(), index.filters, 2)
-    held = stage(holders(index.references.join(shared, LINE, "left_semi")), "shared-lines")
-    first = held.groupBy(*LINE).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    held = stage(holders(index.references).join(shared, LINE, "left_semi"), "shared-lines")
+    first = stage(held.groupBy(*LINE).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1"), "first-holders")
     return held.join(first, LINE).filter("first < doc_id").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 

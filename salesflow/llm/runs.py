@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from salesflow.llm import words
 
 SHORTEST = 12
+SLICE_BYTES = 2 << 20
 RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
 
@@ -138,7 +139,7 @@ def collapse_runs(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<n_words: long, runs: array<struct<start: long, length: long, period: long>>, collapsed: string>")
     def found(texts: pa.Array) -> pa.Array:
-        parts = words.slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        parts = words.slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SLICE_BYTES)
         return pa.concat_arrays([collapse(part["text"]) for part in parts])
 
     rest = [F.col(f"`{c}`") for c in documents.columns if c not in ("n_words", "runs", "collapsed")]
