@@ -12,6 +12,9 @@ GROUPING SETS aggregate, so the clean table is scanned once for all five.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +130,7 @@ GOLD_TABLES = {
 }
 
 
-def gold_summaries(clean: DataFrame) -> dict[str, DataFrame]:
+def gold_summaries(clean: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
     """The five published summaries from one scan and one shuffle.
 
     A GROUPING SETS aggregate over (category), (customer_id), (year, month)
@@ -135,17 +138,22 @@ def gold_summaries(clean: DataFrame) -> dict[str, DataFrame]:
     then a filter on the grouping id. The caller should persist the shared
     aggregate (its size is the number of groups, not rows) before writing
     several tables from it.
+
+    ``parts`` names columns by which each group is further split;
+    ``combine_summaries`` puts the parts together.
     """
     base = with_calendar(clean).select(
+        *parts,
         "category", "customer_id", "year", "month", "product_sku", "invoice_id", "quantity", TOTAL, "is_returned"
     )
     sets = [["category"], ["customer_id"], ["year", "month"], ["product_sku"]]
     grouped = base.groupingSets(
-        [[F.col(c) for c in s] for s in sets], "category", "customer_id", "year", "month", "product_sku"
+        [[F.col(c) for c in (*parts, *s)] for s in sets], *parts, "category", "customer_id", "year", "month", "product_sku"
     ).agg(
         F.grouping_id().alias("gid"),
         F.sum(TOTAL).alias("sum_total"),
         F.avg(TOTAL).alias("avg_total"),
+        F.count(TOTAL).alias("total_rows"),
         F.sum("quantity").alias("sum_quantity"),
         F.count("invoice_id").alias("keyed_rows"),
         _returns().alias("returns"),
@@ -156,6 +164,13 @@ def gold_summaries(clean: DataFrame) -> dict[str, DataFrame]:
 _GOLD_COLUMNS = ["category", "customer_id", "year", "month", "product_sku"]
 
 
+def combine_summaries(parts: DataFrame) -> DataFrame:
+    """``gold_summaries`` of all rows from those of separate parts of them."""
+    sums = ["sum_total", "total_rows", "sum_quantity", "keyed_rows", "returns"]
+    whole = parts.groupBy("gid", *_GOLD_COLUMNS).agg(*(F.sum(c).alias(c) for c in sums))
+    return whole.withColumn("avg_total", F.when(F.col("total_rows") > 0, F.col("sum_total") / F.col("total_rows")))
+
+
 def gid_of(cols) -> int:
     """The grouping id of a grouping set: bit (n-1-i) is set for every
     column i of the aggregate that is not grouped."""
@@ -197,6 +212,21 @@ def split_gold(grouped: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def summary_measures(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every value of the published summaries as one row: table, group, measure, value.
+
+    Months are groups named YYYY-MM.
+    """
+    found = []
+    for name, table in tables.items():
+        groups, columns = GOLD_TABLES[name]
+        month = F.concat_ws("-", F.lpad(F.col("year").cast("string"), 4, "0"), F.lpad(F.col("month").cast("string"), 2, "0")) if "year" in groups else None
+        key = F.col(groups[0]) if month is None else F.when(F.col("year").isNotNull(), month)
+        values = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns if c not in groups))
+        found.append(table.select(F.lit(name).alias("table_name"), key.alias("group_key"), F.inline(values)))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 # DuckDB cross-check SQL, over views of the raw tables, for the test as_of.
 TEST_AS_OF = "2026-01-01 00:00:00"
 _CLEAN = clean_invoices_cte(TEST_AS_OF)
@@ -281,3 +311,26 @@ UNION ALL SELECT 'sales_by_month', (SELECT count(*) FROM (SELECT DISTINCT y, m F
 UNION ALL SELECT 'sales_by_product', count(DISTINCT product_sku) + max(CASE WHEN product_sku IS NULL THEN 1 ELSE 0 END) FROM c
 UNION ALL SELECT 'returns_by_product', count(DISTINCT product_sku) + max(CASE WHEN product_sku IS NULL THEN 1 ELSE 0 END) FROM c
 """
+
+
+def _measures_sql() -> str:
+    queries = {
+        "total_sales_by_category": SALES_BY_CATEGORY_SQL,
+        "avg_order_by_customer": CUSTOMER_ORDER_VALUE_SQL,
+        "sales_by_month": SALES_BY_MONTH_SQL,
+        "sales_by_product": SALES_BY_PRODUCT_SQL,
+        "returns_by_product": RETURNS_BY_PRODUCT_SQL,
+    }
+    parts = []
+    for name, (groups, columns) in GOLD_TABLES.items():
+        key = groups[0] if len(groups) == 1 else "CASE WHEN year IS NOT NULL THEN format('{:04d}-{:02d}', year, month) END"
+        parts += [
+            f"SELECT '{name}' AS table_name, {key} AS group_key, '{c}' AS measure, CAST({c} AS DOUBLE) AS value FROM ({queries[name]})"
+            for c in columns
+            if c not in groups
+        ]
+    return " UNION ALL ".join(parts)
+
+
+# DuckDB cross-check SQL: every value of the five summary tables, one row each.
+SUMMARY_MEASURES_SQL = _measures_sql()

@@ -77,10 +77,23 @@ def validate_job(
     rows without those of repeated keys. Returns rows per output:
     ``clean`` and each rule name.
     """
+    standardized = spark.read.parquet(standardized_path)
+    return validate_rows(spark, standardized, clean_path, quarantine_root, as_of, run_date, rules)
+
+
+def validate_rows(
+    spark: SparkSession,
+    standardized: DataFrame,
+    clean_path: str,
+    quarantine_root: str,
+    as_of: str,
+    run_date: str | None = None,
+    rules: Sequence[quality.Rule] | None = None,
+) -> dict[str, int]:
+    """``validate_job`` over any standardized rows; they are read three times."""
     rules = list(rules) if rules is not None else quality.invoice_rules()
     run_date = run_date or run_date_of(as_of)
-    std = spark.read.parquet(standardized_path).select(*STANDARD_COLUMNS)
-    flagged = quality.flag_rows(std, as_of, rules)
+    flagged = quality.flag_rows(standardized.select(*STANDARD_COLUMNS), as_of, rules)
     stats = quality.key_stats(flagged, rules)
     row_hits = quality.violations(flagged, quality.row_rules(rules))
     key_sets = {r.name: quality.duplicate_keys(stats) for r in rules if r.key_level}

@@ -90,6 +90,31 @@ def read_quarantine(spark: SparkSession, root: str, run_date: str, rule: str) ->
     return spark.read.parquet(rule_path(root, run_date, rule))
 
 
+def replace_partitions(rows: DataFrame, target_path: str, partition_col: str, parts: Sequence[str]) -> None:
+    """Let ``rows`` be all rows of the named partitions of a dataset; others stay untouched.
+
+    ``rows`` must not read the dataset. A partition without rows is emptied.
+    Running a stopped replacement again completes it.
+    """
+    spark = rows.sparkSession
+    kept = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    gone = sorted(set(parts) - kept)  # an overwrite leaves partitions without new rows as they are
+    try:
+        stored = {r[0] for r in spark.read.parquet(target_path).select(partition_col).distinct().collect()}
+        gone = [part for part in gone if part in stored]
+    except AnalysisException:  # no dataset yet: one empty partition gives it its columns
+        gone = [] if kept else gone[:1]
+    for part in gone:
+        overwrite_parquet(spark.createDataFrame([], rows.drop(partition_col).schema), f"{target_path}/{partition_col}={part}")
+    (
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(target_path)
+    )
+
+
 def upsert_parquet(
     spark: SparkSession,
     source: DataFrame,
@@ -126,17 +151,7 @@ def upsert_parquet(
     parts = [r[0] for r in touched.collect()]  # one value per partition, bounded by the layout
     affected = target.where(F.col(partition_col).isin(parts))
     merged = stage(merge(source, affected).select(*target.columns), "merge")
-    kept = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    empty = spark.createDataFrame([], merged.drop(partition_col).schema)
-    for part in sorted(set(parts) - kept):  # an overwrite leaves partitions without new rows as they are
-        overwrite_parquet(empty, f"{target_path}/{partition_col}={part}")
-    (
-        merged.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target_path)
-    )
+    replace_partitions(merged, target_path, partition_col, parts)
     return spark.read.parquet(target_path).count()
 
 

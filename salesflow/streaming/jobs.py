@@ -14,8 +14,9 @@ never reprocesses one, so a stopped job resumes where it stopped.
   the latest value per key with one aggregation, starting from the newest
   snapshot that ``compact_update_log`` wrote.
 * ``sales_by_month_stream`` counts on-time and late rows per calendar month,
-  where a row is late when it lands more than a week after its month ends;
-  a month is emitted once the landing clock passes its close.
+  where a row is late when it lands more than a week after its month ends.
+  The batch in which the landing clock passes a month's close emits that month,
+  once, to a dataset of its own.
 * ``rule_counts_by_file_stream`` checks each landed file against the row
   rules; a file arrives whole in one batch, so its counts need no state.
 """
@@ -161,12 +162,32 @@ def month_close(ts) -> F.Column:
     return F.timestamp_seconds(F.unix_date(close_day).cast("long") * F.lit(86_400))
 
 
+def _closing_months(spark: SparkSession, log_path: str, batch_id: int) -> DataFrame:
+    """Months of the log whose close the landing clock has passed, without those that earlier batches emitted.
+
+    The clock is the latest landing time of any row so far. The log has one row
+    per month and batch, so all of this is small.
+    """
+    months = read_update_log(spark, log_path, ["year", "month"])
+    closed = months.where(F.col("closes_at") < months.agg(F.max("landed_until")).scalar())
+    try:
+        emitted = spark.read.parquet(_closed_root(log_path)).where(F.col("batch_id") < batch_id)
+    except AnalysisException:  # no month has closed yet
+        return closed
+    return closed.join(emitted, ["year", "month"], "left_anti")
+
+
+def _closed_root(log_path: str) -> str:
+    return log_path.rstrip("/") + "_closed"
+
+
 def sales_by_month_stream(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
     """Monthly on-time sales, on-time rows and late rows from the landing stream.
 
     Lateness is decided per row at arrival (landing time after the month's
     close), so late rows are counted but never summed. State holds one row
-    per month.
+    per month. After each batch, months that have closed are emitted with their
+    final sales, for ``closed_months``; a replayed batch emits the same ones.
     """
     std = standardize(stream, keep=LANDING_COLUMNS).where(F.col("invoice_ts").isNotNull())
     ts = F.col("invoice_ts")
@@ -175,6 +196,7 @@ def sales_by_month_stream(stream: DataFrame, log_path: str, checkpoint: str, ava
         utc_month(ts).alias("month"),
         month_close(ts).alias("closes_at"),
         (F.col("landed_at") > month_close(ts)).alias("late"),
+        "landed_at",
         "invoice_total",
     )
     summable = ~F.col("late") & F.col("invoice_total").isNotNull() & ~F.isnan("invoice_total")
@@ -183,28 +205,32 @@ def sales_by_month_stream(stream: DataFrame, log_path: str, checkpoint: str, ava
         F.count_if(~F.col("late")).alias("on_time_rows"),
         F.count_if(F.col("late")).alias("late_rows"),
         F.max("closes_at").alias("closes_at"),
+        F.max("landed_at").alias("landed_until"),
     )
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_log_batch(log_path))
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _log_batch(log_path)(batch, batch_id)
+        closing = _closing_months(batch.sparkSession, log_path, batch_id)
+        _log_batch(_closed_root(log_path))(closing.select(*SALES_COLUMNS, "closes_at").coalesce(1), batch_id)
+
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
+SALES_COLUMNS = ["year", "month", "monthly_sales", "on_time_rows", "late_rows"]
+
+
 def monthly_sales(spark: SparkSession, log_path: str) -> DataFrame:
     """Current monthly figures of the sales log, one row per month."""
-    return read_update_log(spark, log_path, ["year", "month"]).select(
-        "year", "month", "monthly_sales", "on_time_rows", "late_rows"
-    )
+    return read_update_log(spark, log_path, ["year", "month"]).select(*SALES_COLUMNS)
 
 
-def closed_months(spark: SparkSession, log_path: str, landed_until) -> DataFrame:
-    """Months of the sales log whose close lies at or before ``landed_until``."""
-    months = read_update_log(spark, log_path, ["year", "month"])
-    return months.where(F.col("closes_at") <= landed_until).select(
-        "year", "month", "monthly_sales", "on_time_rows", "late_rows"
-    )
+def closed_months(spark: SparkSession, log_path: str) -> DataFrame:
+    """Months that the stream has emitted, as they stood when they closed, with the ``batch_id`` that did it.
+
+    Rows that land later raise ``late_rows`` in ``monthly_sales`` alone.
+    """
+    return spark.read.parquet(_closed_root(log_path))
 
 
 def _per_file_counts(flagged_batch: DataFrame, rules) -> DataFrame:

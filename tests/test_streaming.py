@@ -1,5 +1,6 @@
 """Streaming jobs over a landing folder the test fills file by file."""
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -83,11 +84,30 @@ def test_sales_by_month_counts_late_rows(spark, scratch, landing):
     assert got[(2024, 1)].late_rows == 3 and got[(2024, 1)].on_time_rows == 0
     assert got[(2024, 1)].monthly_sales is None
     assert got[(2024, 6)].on_time_rows == 2 and got[(2024, 6)].late_rows == 0
-    # By 2024-06-01 05:00 UTC, January to March have closed; June has not.
-    closed = jobs.closed_months(spark, log, quality.as_of_column("2024-06-01 05:00:00")).collect()
+    # All landed on 2024-06-01, after January to March had closed; June has not.
+    closed = jobs.closed_months(spark, log).collect()
     assert sorted((r.year, r.month) for r in closed) == [(2024, 1), (2024, 2), (2024, 3)]
 
 
+def test_each_month_is_emitted_once_when_it_closes(spark, scratch, landing):
+    # Made-up files of one row each: (landing day, invoice date). March 7 and later lie past the close of January and February.
+    files = [("2024-01-20", "2024-01-10"), ("2024-02-05", "2024-01-31"), ("2024-02-09", "2024-02-01"), ("2024-02-20", "2024-01-05"), ("2024-03-09", "2024-03-01"), ("2024-03-10", "2024-02-02")]
+    values = {"UnitPrice": "10", "Quantity": "1", "Discount": "1", "ShippingCost": "0"}
+    for order, (landed, sold) in enumerate(files):
+        row = {c: values.get(c) for c in FEED_COLUMNS} | {"InvoiceNo": str(order), "InvoiceDate": f"{sold} 10:00", "source_file": f"{order}.csv"}
+        table = pa.table({c: pa.array([v], pa.string()) for c, v in row.items()})
+        at = pa.array([dt.datetime.fromisoformat(landed)], pa.timestamp("us", tz="UTC"))
+        path = os.path.join(landing, f"{order}.parquet")
+        pq.write_table(table.append_column("landed_at", at), path)
+        os.utime(path, (1_700_000_000 + order, 1_700_000_000 + order))
+    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    jobs.sales_by_month_stream(_stream(spark, landing), log, ckpt).awaitTermination()
+    emitted = sorted((r.batch_id, r.year, r.month, r.monthly_sales, r.on_time_rows, r.late_rows) for r in jobs.closed_months(spark, log).collect())
+    assert emitted == [(2, 2024, 1, 20.0, 2, 0), (4, 2024, 2, 10.0, 1, 0)]
+    current = sorted(tuple(r) for r in jobs.monthly_sales(spark, log).collect())
+    assert current == [(2024, 1, 20.0, 2, 1), (2024, 2, 10.0, 1, 1), (2024, 3, 10.0, 1, 0)]
+
+
 def test_rule_counts_by_file(spark, scratch, landing):
     _land(landing, sorted({r[-2] for r in golden_rows()}))
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
