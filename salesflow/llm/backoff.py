@@ -66,7 +66,7 @@ def word_counts(training: DataFrame) -> DataFrame:
     """How often each word hash occurs in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, "text", 2 * words.SLICE_BYTES):
+        for batch in words.slices(batches, "text", 8 * words.SLICE_BYTES):
             found, n = np.unique(tokens(batch["text"])[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -108,7 +108,7 @@ def pair_counts(training: DataFrame, table: DataFrame, known: np.ndarray, counts
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, "text"):
+        for batch in words.slices(batches, "text", 4 * words.SLICE_BYTES):
             word = tokens(batch["text"])[0]
             before = np.concatenate([[END], word[:-1]])
             pair, first, n = np.unique(words.combine(before, word), return_index=True, return_counts=True)
@@ -208,7 +208,7 @@ def score_texts(documents: DataFrame, training: Column, most: int = FREQUENT) ->
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, chances, back, _, gains = model.value
-        for batch in words.slices(batches, "text"):
+        for batch in words.slices(batches, "text", 4 * words.SLICE_BYTES):
             hashes, starts = tokens(batch["text"])
             places = frequent(hashes, known)
             places = np.where((places >= 0) & (counts[places] > 0), places, -1)

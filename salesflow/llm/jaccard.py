@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from salesflow.llm.components import connected
 from salesflow.session import stage
 
 KEYS = 4
+BUCKET_BYTES = 128 << 20
 
 
 def smallest(n: np.ndarray, percent: int) -> np.ndarray:
@@ -37,9 +39,10 @@ def incidence(documents: DataFrame, size: int, percent: int, buckets: int) -> Da
     """Set sizes and fingerprints, and each block's smallest shingles by bucket.
 
     A row of ``bucket`` -1 lists documents with the size and fingerprint of
-    their sets. The others list shingles, each once for a block of documents,
-    with the document that holds it, or -1 if several do; ``shared`` counts
-    for each document the shingles that it shares within its block.
+    their sets; ``shared`` counts for each the shingles that it shares within
+    its block. The others list shingles, each once for a block of documents,
+    with the document that holds it. Those that several documents of the block
+    hold come first; ``shared`` tells how many these are.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,18 +60,18 @@ def incidence(documents: DataFrame, size: int, percent: int, buckets: int) -> Da
             shared = np.bincount(rows.owner[repeated], minlength=len(n))
             single = rows[~repeated]
             several = pd.DataFrame({"gram": rows.gram[repeated].unique()}).assign(owner=-1)
-            rows = pd.concat([single, several])
+            rows = pd.concat([several, single])
             gram, held = rows.gram.to_numpy(), rows.owner.to_numpy(np.int64)
             bucket = (gram >> np.uint64(32)).astype(np.int64) % buckets
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             part = (gram & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-            doc = np.where(held < 0, -1, ids[held])
             full = np.flatnonzero(np.diff(edges))
             parts = words.lists(part[order], np.append(edges[full], len(order)))
-            docs = words.lists(doc[order], np.append(edges[full], len(order)))
-            none = lambda kind: pa.nulls(len(full), pa.list_(kind))
-            yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), docs, parts, none(pa.int64()), none(pa.int64()), none(pa.int64())], NAMES)
+            docs = words.lists(ids[held[order]], np.append(edges[full], len(order)))
+            first = words.lists(np.bincount(bucket[held < 0], minlength=buckets)[full], np.arange(len(full) + 1))
+            none = pa.nulls(len(full), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), docs, parts, none, none, first], NAMES)
             one = lambda values: words.lists(values, np.array([0, len(values)]))
             yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), one(ids), one(n.astype(np.int32)), one(prints[0]), one(prints[1]), one(shared.astype(np.int64))], NAMES)
 
@@ -83,7 +86,9 @@ def shared_in_bucket(table: pa.Table) -> pa.Table:
     """How many shingles of one bucket each document shares with another block."""
     flat = lambda name: table[name].combine_chunks().flatten().to_numpy()
     docs, grams = flat("docs"), flat("numbers")
-    shared = docs[pd.Series(grams).duplicated(keep=False).to_numpy() & (docs >= 0)]
+    n = pc.list_value_length(table["docs"].combine_chunks()).to_numpy()
+    place = np.arange(len(docs)) - np.repeat(np.cumsum(n) - n, n)
+    shared = docs[pd.Series(grams).duplicated(keep=False).to_numpy() & (place >= np.repeat(flat("shared"), n))]
     ids, n = np.unique(shared, return_counts=True)
     return pa.table({"doc_id": ids, "shared": n})
 
@@ -121,16 +126,15 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     are one document's; rows without a ``doc_id`` are left out. Other columns
     are not read.
     """
-    spark = documents.sparkSession
     documents = documents.filter("doc_id is not null")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * words.parts_of(documents, BUCKET_BYTES)
     matrix = stage(incidence(documents, size, percent, buckets), "incidence")
     listed = matrix.filter("bucket = -1").select(F.inline(F.arrays_zip("docs", "numbers", "print1", "print2", "shared")))
     listed = listed.select(F.col("docs").alias("doc_id"), F.col("numbers").alias("n"), "print1", "print2", "shared")
     prints = ["n", "print1", "print2"]
     first = listed.filter("n > 0").groupBy(*prints).agg(F.min("doc_id").alias("first"))
 
-    elsewhere = matrix.filter("bucket >= 0").select("bucket", "docs", "numbers").groupBy("bucket").applyInArrow(shared_in_bucket, "doc_id long, shared long")
+    elsewhere = matrix.filter("bucket >= 0").select("bucket", "docs", "numbers", "shared").groupBy("bucket").applyInArrow(shared_in_bucket, "doc_id long, shared long")
     counts = listed.select("doc_id", "n", "shared").unionByName(elsewhere.withColumn("n", F.lit(0)), allowMissingColumns=True)
     enough = F.floor(F.col("n") * (percent * (100 - percent)) / 10_000) + 1
     likely = counts.groupBy("doc_id").agg(F.max("n").alias("n"), F.sum("shared").alias("shared")).filter((F.col("n") > 0) & (F.col("shared") >= enough))

@@ -26,6 +26,7 @@ from salesflow.session import stage
 
 ANCHOR = 24
 SLICE_BYTES = 8 << 20
+BUCKET_BYTES = 32 << 20
 STEP = 1 << 19
 POWER = np.uint64(0x100000001B3)
 
@@ -172,8 +173,7 @@ def earliest(texts: list[bytes], docs: np.ndarray, size: int) -> tuple[np.ndarra
 
 def repeated_ranges(documents: DataFrame, size: int) -> DataFrame:
     """Byte ranges of each text that earlier documents have, as start times 2^32 plus end."""
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = words.parts_of(documents, BUCKET_BYTES)
     anchors = shared_anchors(documents, size, buckets)
     buckets *= 4
 
@@ -277,16 +277,17 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     rows without a ``doc_id`` stay whole. Existing columns with
     the added names are replaced.
     """
-    named = documents.drop("kept", "n_removed", "n_spans").withColumn("text_id", F.hash("text"))
-    narrow = named.filter("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long"), "text_id", "text")
-    ranges = stage(repeated_ranges(narrow, size), "repeated-ranges").withColumnsRenamed({"doc_id": "_doc", "text_id": "_text"})
+    own = [F.col(f"`{c}`") for c in documents.columns if c not in ("kept", "n_removed", "n_spans")]
+    narrow = documents.filter("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long"), F.hash("text").alias("text_id"), "text")
+    ranges = stage(repeated_ranges(narrow, size), "repeated-ranges").select(F.struct("doc_id", "text_id").alias("_of"), F.col("ranges").alias("_ranges"))
 
     @F.pandas_udf("struct<kept: binary, n_removed: long, n_spans: long>")
     def rest(text: pd.Series, gone: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cut(*row) for row in zip(text, gone, strict=True)], columns=["kept", "n_removed", "n_spans"])
 
-    joined = named.join(ranges, (F.col("doc_id") == F.col("_doc")) & (F.col("text_id") == F.col("_text")), "left")
-    return joined.withColumn("_rest", rest("text", "ranges")).select(*(f"`{c}`" for c in named.columns if c != "text_id"), "_rest.*")
+    same = (F.col("doc_id") == F.col("_of.doc_id")) & (F.hash("text") == F.col("_of.text_id"))
+    joined = documents.select(*own).join(ranges, same, "left")
+    return joined.withColumn("_rest", rest("text", "_ranges")).select(*own, "_rest.*")
 
 
 def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

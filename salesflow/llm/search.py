@@ -37,7 +37,7 @@ def statistics(documents: DataFrame) -> DataFrame:
     """In how many documents each term occurs; the term NULL has all documents and words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, "text", 2 * words.SLICE_BYTES):
+        for batch in words.slices(batches, "text", 8 * words.SLICE_BYTES):
             found, n = np.unique(terms(batch["text"])[0], return_counts=True)
             total = pa.array([batch.num_rows, int(terms(batch["text"])[3].sum())])
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.nulls(len(found), pa.int64())], ["term", "n", "words"])
@@ -50,7 +50,7 @@ def query_terms(queries: DataFrame) -> DataFrame:
     """One row for each distinct term of each query."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, "text"):
+        for batch in words.slices(batches, "text", 4 * words.SLICE_BYTES):
             found, owner, n, _ = terms(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owner)), pa.array(found), pa.array(n)], ["query_id", "term", "times"])
 
@@ -66,6 +66,9 @@ class Shard:
         place = np.minimum(np.searchsorted(asked, term), max(len(asked) - 1, 0))
         used = asked[place] == term if len(asked) else np.zeros(len(term), bool)
         place, doc, n = place[used], doc[used], n[used]
+        # Scores add up by ascending term in every shard, so that equal texts score equally.
+        order = np.lexsort((place, doc))
+        place, doc, n = place[order], doc[order], n[order]
         norm = K1 * (1 - B + B * lengths / max(mean_length, 1e-9))
         impact = n * (K1 + 1) / (n + norm[doc])
         self.by_doc = place, impact, np.searchsorted(doc, np.arange(len(ids) + 1))
@@ -158,7 +161,7 @@ def search_texts(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
             starts = np.concatenate([[0], np.cumsum(pc.list_value_length(flat).to_numpy())])
             shard = Shard(data["doc_id"].to_numpy(), data["text"].combine_chunks(), known, mean_length)
             for i, query in enumerate(queries["query_id"].to_pylist()):
-                at = slice(starts[i], starts[i + 1])
+                at = starts[i] + np.argsort(place[starts[i] : starts[i + 1]])
                 ids, scores = shard.search(query, place[at], weight[at], k)
                 found.append((np.full(len(ids), query), ids, scores))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]

@@ -14,8 +14,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -45,6 +47,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch.slice(a, b - a)
 
 
+def parts_of(documents: DataFrame, size: int) -> int:
+    """Into how many parts to deal the texts so that each stands for ``size`` bytes, and no fewer than Spark's own."""
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // size)
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Words of each text; NULL counts as the empty text. ``lower`` folds A-Z only."""
     texts = pc.fill_null(texts, "")
