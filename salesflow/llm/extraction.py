@@ -25,16 +25,18 @@ from salesflow.llm import words
 from salesflow.session import stage
 
 SURE = 4
+DEEPEST = 50
 BLOCKS = "layout long, paths array<string>, keys array<long>, texts array<string>"
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[/!?a-zA-Z][^<>]*\Z", re.S)
+# Quotes count after an equals sign only; a tag that does not end before the next one begins is text.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>|<[/!?a-zA-Z][^<>]*\Z", re.S)
 RAW_END = {name: re.compile(rf"</{name}\s*>|\Z", re.I) for name in ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 CONTAINERS = {"article", "body", "center", "div", "html", "main", "section", "table", "tbody", "td", "tr"}
 NEVER_SIDE = {"article", "body", "main"}
-LEFT_OUT = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
+LEFT_OUT = {"aside", "button", "dialog", "footer", "head", "header", "menu", "nav", "select"}
 SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
 LAYOUT_NAMES = re.compile(r"(?<!\S)(?:no|has|with|without)[_-]\S+", re.I)
 ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
@@ -43,11 +45,16 @@ SPACE = re.compile(r"\s+")
 
 @dataclass
 class Node:
-    """An element: ``key`` is its tag with its class."""
+    """An element: ``key`` is its tag with its class.
+
+    ``side`` elements hold no content. ``perhaps`` ones hold none unless they
+    are around the main part of the page.
+    """
 
     tag: str
     key: str = ""
     side: bool = False
+    perhaps: bool = False
     children: list = field(default_factory=list)
 
     def nodes(self) -> list[Node]:
@@ -59,7 +66,31 @@ def element(tag: str, attributes: str) -> Node:
     # Names such as no-sidebar tell what is around or inside an element, not what it is.
     names = "" if tag in NEVER_SIDE else LAYOUT_NAMES.sub("", f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}").strip()
     hidden = "hidden" in named or named.get("aria-hidden") == "true"
-    return Node(tag, f"{tag}.{named['class'].split()[0]}" if named.get("class", "").split() else tag, tag in LEFT_OUT or hidden or bool(names and SIDE_NAMES.search(names)))
+    key = f"{tag}.{named['class'].split()[0]}" if named.get("class", "").split() else tag
+    whole = any(SIDE_NAMES.fullmatch(name) for name in names.split())
+    return Node(tag, key, tag in LEFT_OUT or hidden or whole, tag == "form" or bool(SIDE_NAMES.search(names)))
+
+
+def settle(root: Node) -> None:
+    """Decide which elements are ``side``: also forms and those with names such as share-price, unless most text or a main heading is in them.
+
+    An article's own header is part of it.
+    """
+    order, size, main = [(root, None, False)], {}, set()
+    for node, _, inside in order:
+        node.side &= not (inside and node.tag == "header")
+        inside = (inside or node.tag in ("article", "main")) and not node.side
+        order += [(child, node, inside) for child in node.nodes()]
+    for node, parent, _ in reversed(order):
+        size[id(node)] = size.get(id(node), 0) + sum(len(c) for c in node.children if isinstance(c, str))
+        if node.tag in ("h1", "main"):
+            main.add(id(node))
+        if parent is not None and not node.side:
+            size[id(parent)] = size.get(id(parent), 0) + size[id(node)]
+            if id(node) in main:
+                main.add(id(parent))
+    for node, _, _ in order:
+        node.side |= node.perhaps and id(node) not in main and 2 * size[id(node)] <= size[id(root)]
 
 
 def parse(page: str) -> Node:
@@ -90,31 +121,42 @@ def parse(page: str) -> Node:
             stack.append(node)
     if at < len(page):
         stack[-1].children.append(page[at:])
+    settle(root)
     return root
 
 
-def blocks(node: Node, path: str = "html/") -> list[tuple[str, str]]:
-    """The texts below a node in page order with their containers, without elements that hold no content."""
-    found, run = [], []
-    for child in [*node.children, None]:
+def blocks(root: Node) -> list[tuple[str, str]]:
+    """The texts of a page in their order with their containers, without elements that hold no content."""
+    found, run, todo = [], [], [(iter(root.children), "html/")]
+    while todo:
+        children, path = todo[-1]
+        child = next(children, None)
         if isinstance(child, str):
             run.append(child)
             continue
         if text := SPACE.sub(" ", html.unescape("".join(run))).strip():
             found.append((path, text))
         run = []
-        if child is not None and not child.side:
-            found += blocks(child, f"{path}{child.key}/" if child.tag in CONTAINERS else path)
+        if child is None:
+            todo.pop()
+        elif not child.side:
+            todo.append((iter(child.children), inner_path(child, path)))
     return found
 
 
-def containers(node: Node, path: str = "html/") -> set[str]:
+def inner_path(node: Node, path: str) -> str:
+    """The path of what is in an element; beyond 50 containers it stays the same."""
+    return f"{path}{node.key}/" if node.tag in CONTAINERS and path.count("/") <= DEEPEST else path
+
+
+def containers(root: Node) -> set[str]:
     """The paths of a page's containers. Those within articles and tables are content, not layout."""
-    found = {path}
-    for child in node.nodes():
-        if not child.side and child.tag != "table":
-            inner = f"{path}{child.key}/" if child.tag in CONTAINERS else path
-            found |= {inner} if child.tag == "article" else containers(child, inner)
+    found, todo = set(), [(root, "html/")]
+    while todo:
+        node, path = todo.pop()
+        found.add(path)
+        if node.tag != "article":
+            todo += [(child, inner_path(child, path)) for child in node.nodes() if not child.side and child.tag != "table"]
     return found
 
 
