@@ -79,8 +79,9 @@ def repetitions(documents: DataFrame, total_share: float = 1.5, most: float = 2.
 
 def mix_sources(documents: DataFrame, total_share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mixed documents: each row of ``documents`` as often as its source's rate asks."""
-    counted = repetitions(documents, total_share, most).filter("copies > 0")
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*(f"`{c}`" for c in documents.columns))
+    rows = documents.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+    counted = repetitions(rows, total_share, most).filter("copies > 0")
+    return counted.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -56,6 +56,11 @@ def kd_leaves(points: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndar
     return leaves, np.array([points[r].min(0) for r in leaves]), np.array([points[r].max(0) for r in leaves])
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each row times a power of two that brings its largest component near 1; squares then fit, and cosines stay exact."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+
+
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, probability: float) -> list[tuple[int, int, float]]:
     """Up to ``k`` nearest rows of ``vectors`` for each query: query, row id, cosine."""
     weights = np.random.default_rng(7).standard_normal((vectors.shape[1], DIMENSIONS))
@@ -105,7 +110,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, probability: float = 0.
     def match(data: pa.Table, asked: pa.Table) -> pa.Table:
         found = []
         if data.num_rows and asked.num_rows:
-            matrix = lambda t: t["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(t.num_rows, -1)
+            matrix = lambda t: scaled(t["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(t.num_rows, -1))
             found = search(data["vec_id"].to_numpy(), matrix(data), asked["vec_id"].to_numpy(), matrix(asked), k, probability)
         columns = list(zip(*found, strict=True)) or [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})

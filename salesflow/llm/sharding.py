@@ -23,6 +23,38 @@ BLOCK_ROWS = 1 << 16
 WORK = ("_file", "_row", "_shard", "_piece", "_key")
 
 
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows drawn out of ``good + bad`` are good ones.
+
+    Beyond numpy's limit of a billion rows, the law is summed up from its most
+    likely value, over 40 standard deviations to either side.
+    """
+    if max(good, bad) < 10**9:
+        return int(draw.hypergeometric(good, bad, n))
+    low, high = max(0, n - bad), min(n, good)
+    mode = min(max((n + 1) * (good + 1) // (good + bad + 2), low), high)
+    reach = 40 + 40 * int((n * (good / (good + bad)) * (bad / (good + bad))) ** 0.5)
+    up = np.arange(mode, min(high, mode + reach), dtype=float)
+    down = np.arange(mode, max(low, mode - reach), -1, dtype=float)
+    rising = np.cumprod((good - up) * (n - up) / ((up + 1) * (bad - n + up + 1)))
+    falling = np.cumprod(down * (bad - n + down) / ((good - down + 1) * (n - down + 1)))
+    law = np.cumsum(np.concatenate([falling[::-1], [1.0], rising]))
+    return mode - len(down) + int(np.searchsorted(law, draw.random() * law[-1], side="right"))
+
+
+def deal(draw: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
+    """How many of a block's ``n`` rows go to each shard, given the room left there."""
+    left = int(room.sum())
+    if left < 10**9:
+        return draw.multivariate_hypergeometric(room, n, method="marginals")
+    dealt = np.zeros_like(room)
+    for shard, good in enumerate(room.tolist()):
+        left -= good
+        dealt[shard] = hypergeometric(draw, good, left, n)
+        n -= int(dealt[shard])
+    return dealt
+
+
 def communication_matrix(block_rows: np.ndarray, shards: int, seed: int) -> np.ndarray:
     """Rows that each block sends to each shard, with exact block and shard sizes."""
     total = int(block_rows.sum())
@@ -31,7 +63,7 @@ def communication_matrix(block_rows: np.ndarray, shards: int, seed: int) -> np.n
     draw = np.random.default_rng(seed)
     matrix = np.zeros((len(block_rows), shards), np.int64)
     for i, n in enumerate(block_rows.tolist()):
-        matrix[i] = draw.multivariate_hypergeometric(room, n, method="marginals")
+        matrix[i] = deal(draw, room, n)
         room -= matrix[i]
     return matrix
 
