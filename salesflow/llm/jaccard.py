@@ -162,31 +162,36 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     Two alike sets share a shingle among as many of their first as may be
     missing, in any common order. With the rarest first, a passage that many
-    documents share brings few of them together.
+    documents share brings few of them together. ``left`` counts the shared
+    shingles of a set from this one on.
     """
     few = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
     every = sets.select("doc_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     shared = every.groupBy("gram").count().filter("count > 1")
     ranked = every.join(shared, "gram").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("count", "gram"))).alias("grams"))
     left = few - (F.col("n") - F.size("grams"))
-    return ranked.filter(left > 0).select("doc_id", "n", F.explode(F.slice("grams", 1, left)).alias("gram")).select("doc_id", "n", "gram.gram")
+    kept = ranked.filter(left > 0).select("doc_id", "n", F.size("grams").alias("shared"), F.posexplode(F.slice("grams", 1, left)).alias("place", "gram"))
+    return kept.select("doc_id", "n", (F.col("shared") - F.col("place")).alias("left"), "gram.gram")
 
 
 def across_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that share one of their rarest shingles.
 
     Within each shingle, the documents of its largest group meet only those
-    outside it, so a group of thousands of near copies forms no pairs.
+    outside it, so a group of thousands of near copies forms no pairs. At the
+    first shingle that two alike sets share, enough are left in both; other
+    meetings are left out.
     """
     named = rarest_shingles(sets, percent).join(groups, F.col("doc_id") == F.col("node"), "left")
-    tokens = stage(named.select("doc_id", "n", F.coalesce("component", "doc_id").alias("group"), "gram"), "rarest-shingles")
+    tokens = stage(named.select("doc_id", "n", "left", F.coalesce("component", "doc_id").alias("group"), "gram"), "rarest-shingles")
     sizes = tokens.groupBy("gram", "group").count().groupBy("gram").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
     several = sizes.filter("groups > 1").select("gram", "largest")
     mixed = stage(tokens.join(several, "gram"), "mixed-shingles")
-    outside = mixed.filter("group <> largest").select("gram", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"))
-    inside = mixed.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("group_b"))
+    outside = mixed.filter("group <> largest").select("gram", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"), F.col("group").alias("group_a"))
+    inside = mixed.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"), F.col("group").alias("group_b"))
     bound: Column = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    pairs = outside.join(inside, (outside.gram == inside.gram) & (F.col("group_a") != F.col("group_b")) & bound)
+    enough = F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    pairs = outside.join(inside, (outside.gram == inside.gram) & (F.col("group_a") != F.col("group_b")) & bound & enough)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -36,7 +36,11 @@ class Words(NamedTuple):
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``size`` bytes of ``column``."""
+    """Cut record batches so that each holds about ``size`` bytes of ``column``.
+
+    Between two of them, memory that Arrow keeps for later is given back: the
+    workers of an executor live on and share its memory.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -45,6 +49,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:], strict=False):
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
 
 
 def parts_of(documents: DataFrame, size: int) -> int:
