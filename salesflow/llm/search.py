@@ -1,11 +1,12 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
-Each shard indexes its documents in small blocks and keeps the largest
-contribution of every term to each block. The sum of these bounds what any
-document of a block can score for a query. Blocks are scored from the highest
-bound down; the rest is skipped once its bounds are below the k best scores.
-Word statistics are those of the whole corpus, so the best of all shards are
-the best of all documents.
+Documents are indexed in shards of a few megabytes, and within them in small
+blocks that keep the largest contribution of every term. The sum of these bounds
+what any document of a block can score for a query. Blocks are scored from the
+highest bound down; the rest is skipped once its bounds are below the k best
+scores. A task indexes one shard after the other and carries the best scores on,
+so that later shards are mostly skipped. Word statistics are those of the whole
+corpus, so the best of all tasks are the best of all documents.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from salesflow.llm import words
 from salesflow.session import stage
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS, QUERY_DOCUMENTS, BLOCK = 4_096, 4_096, 64
+SHARD_BYTES, QUERY_TERMS, BLOCK = 8 << 20, 2 << 20, 64
+TASKS_PER_CORE = 3
+Best = tuple[np.ndarray, np.ndarray]
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -38,8 +41,9 @@ def statistics(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text", 8 * words.SLICE_BYTES):
-            found, n = np.unique(terms(batch["text"])[0], return_counts=True)
-            total = pa.array([batch.num_rows, int(terms(batch["text"])[3].sum())])
+            held, _, _, lengths = terms(batch["text"])
+            found, n = np.unique(held, return_counts=True)
+            total = pa.array([batch.num_rows, int(lengths.sum())])
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.nulls(len(found), pa.int64())], ["term", "n", "words"])
             yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), total[:1], total[1:]], ["term", "n", "words"])
 
@@ -100,32 +104,56 @@ class Shard:
         self.weights[query] = 0
         return docs, scores
 
-    def search(self, own: int, query: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best documents other than ``own`` that share a term."""
+    def search(self, own: int, query: np.ndarray, weights: np.ndarray, k: int, before: Best) -> Best:
+        """The ``k`` best ids and scores of ``before`` and of the documents other than ``own`` that share a term."""
         count = len(self.ids) // BLOCK + 1
         bounds = self.sums(self.block_starts, self.blocks, self.maxima, query, weights, count)
         order = np.argsort(-bounds, kind="stable")
-        best, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
+        best, done, step = before, 0, 2
         while done < count and bounds[order[done]] > 0:
-            floor = scores[-1] * (1 - 1e-9) if len(scores) == k else 0.0
+            floor = best[1][-1] * (1 - 1e-9) if len(best[1]) == k else 0.0
             left = int((bounds[order[done:]] >= floor).sum())
             if not left:
                 break
             if 8 * left > count and done:  # cheaper term by term
                 docs = np.arange(len(self.ids))
-                found, done = self.sums(self.starts, self.docs, self.impacts, query, weights, len(docs)), count
-                best, scores = best[:0], scores[:0]
+                found, done, best = self.sums(self.starts, self.docs, self.impacts, query, weights, len(docs)), count, before
             else:
                 docs, found = self.score_blocks(order[done : done + min(step, left)], query, weights)
                 done, step = done + min(step, left), 2 * step
             real = (found > 0) & (self.ids[docs] != own)
-            docs, found = np.concatenate([best, docs[real]]), np.concatenate([scores, found[real]])
-            if len(docs) > k:
-                near = found >= np.partition(found, -k)[-k]
-                docs, found = docs[near], found[near]
-            top = np.lexsort((self.ids[docs], -found))[:k]
-            best, scores = docs[top], found[top]
-        return self.ids[best], scores
+            ids, scores = np.concatenate([best[0], self.ids[docs[real]]]), np.concatenate([best[1], found[real]])
+            if len(ids) > k:
+                near = scores >= np.partition(scores, -k)[-k]
+                ids, scores = ids[near], scores[near]
+            top = np.lexsort((ids, -scores))[:k]
+            best = ids[top], scores[top]
+        return best
+
+
+class Queries:
+    """The queries of one task, with the best documents found for each so far."""
+
+    def __init__(self, batches: list[pa.RecordBatch]):
+        rows = pa.Table.from_batches(batches)
+        self.ids = rows["query_id"].to_numpy()
+        term = np.concatenate([b["terms"].flatten().to_numpy() for b in batches])
+        weight = np.concatenate([b["weights"].flatten().to_numpy() for b in batches])
+        lengths = np.concatenate([b["terms"].value_lengths().to_numpy() for b in batches])
+        self.terms, place = np.unique(term, return_inverse=True)
+        order = np.lexsort((place, np.repeat(np.arange(len(lengths)), lengths)))
+        self.places, self.weights = place[order], weight[order]
+        self.starts = np.concatenate([[0], np.cumsum(lengths)])
+        self.best: list[Best] = [(np.zeros(0, np.int64), np.zeros(0))] * len(self.ids)
+
+    def search(self, shard: Shard, k: int) -> None:
+        for i, own in enumerate(self.ids.tolist()):
+            at = slice(self.starts[i], self.starts[i + 1])
+            self.best[i] = shard.search(own, self.places[at], self.weights[at], k, self.best[i])
+
+    def found(self) -> pa.RecordBatch:
+        ids, scores = (np.concatenate(c) for c in zip(*self.best, strict=True))
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(self.ids, [len(b[0]) for b in self.best])), pa.array(ids), pa.array(scores)], ["query_id", "doc_id", "score"])
 
 
 def search_texts(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -136,6 +164,10 @@ def search_texts(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     documents that share a word are found, and none for its own id. NULL and
     empty texts find nothing and are not found. Equal scores rank by smaller
     id; rows without an id are left out. Other columns are not read.
+
+    Every task takes a part of the documents and a block of the queries. Only
+    queries of more than ``QUERY_TERMS`` terms in all need several blocks, and
+    each of these reads all documents once.
     """
     documents, queries = documents.filter("doc_id is not null"), queries.filter("doc_id is not null")
     counts = stage(statistics(documents), "term-counts")
@@ -146,28 +178,26 @@ def search_texts(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     rarity = F.log1p((F.lit(total.n) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = query_terms(queries).join(counts.select("term", "n"), "term").select("query_id", "term", (rarity * F.col("times")).alias("weight"))
     asked = stage(weighted.groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("weights")), "queries")
-    shards, blocks = total.n // SHARD_DOCUMENTS + 1, asked.count() // QUERY_DOCUMENTS + 1
+    blocks = (asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // QUERY_TERMS + 1
+    parts = max(TASKS_PER_CORE * documents.sparkSession.sparkContext.defaultParallelism // blocks, 1)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     part = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
-    left = documents.select(F.col("doc_id").cast("long"), "text", part("doc_id", shards).alias("shard"), every(blocks).alias("block"))
-    right = asked.select("query_id", "terms", "weights", part("query_id", blocks).alias("block"), every(shards).alias("shard"))
-
-    def match(data: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
-        if data.num_rows and queries.num_rows:
-            flat = queries["terms"].combine_chunks()
-            term, weight = flat.flatten().to_numpy(), queries["weights"].combine_chunks().flatten().to_numpy()
-            known, place = np.unique(term, return_inverse=True)
-            starts = np.concatenate([[0], np.cumsum(pc.list_value_length(flat).to_numpy())])
-            shard = Shard(data["doc_id"].to_numpy(), data["text"].combine_chunks(), known, mean_length)
-            for i, query in enumerate(queries["query_id"].to_pylist()):
-                at = starts[i] + np.argsort(place[starts[i] : starts[i + 1]])
-                ids, scores = shard.search(query, place[at], weight[at], k)
-                found.append((np.full(len(ids), query), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(columns, ["query_id", "doc_id", "score"])
-
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(match, "query_id long, doc_id long, score double")
+    left = documents.select(F.col("doc_id").cast("long"), "text", part("doc_id", parts).alias("part"), every(blocks).alias("block"))
+    right = asked.select("query_id", "terms", "weights", part("query_id", blocks).alias("block"), every(parts).alias("part"))
+    dealt = right.unionByName(left, allowMissingColumns=True).repartitionById(blocks * parts, F.col("block") * parts + F.col("part"))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, queries = [], None
+        for batch in batches:
+            asks = batch["query_id"].is_valid()
+            waiting.append(batch.filter(asks))
+            for data in words.slices(iter([batch.filter(pc.invert(asks))]), "text", SHARD_BYTES):
+                queries = queries or Queries(waiting)
+                queries.search(Shard(data["doc_id"].to_numpy(), data["text"], queries.terms, mean_length), k)
+        if queries and len(queries.ids):
+            yield queries.found()
+
+    found = dealt.sortWithinPartitions(F.col("query_id").isNull()).mapInArrow(match, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 

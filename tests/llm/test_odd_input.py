@@ -81,8 +81,9 @@ def test_cosines_of_very_large_vectors(spark):
 
 
 def test_search_ranks_equal_scores_by_id_over_all_shards(spark, monkeypatch):
-    # Made-up texts, each stored several times, in shards of 16 rows.
-    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 16)
+    # Made-up texts, each stored several times, in shards of about 9 rows; queries in several blocks.
+    monkeypatch.setattr(search, "SHARD_BYTES", 500)
+    monkeypatch.setattr(search, "QUERY_TERMS", 100)
     draw = random.Random(8)
     pool = [" ".join(draw.choices([f"w{i}" for i in range(40)], k=draw.randint(3, 30))) for _ in range(30)]
     texts = {i: draw.choice(pool) for i in range(150)}
