@@ -24,7 +24,7 @@ from salesflow.session import stage
 
 K1, B = 1.2, 0.75
 SHARD_BYTES, QUERY_TERMS, BLOCK = 8 << 20, 2 << 20, 64
-TASKS_PER_CORE = 3
+TASKS_PER_CORE, COMMON = 3, 32
 Best = tuple[np.ndarray, np.ndarray]
 
 
@@ -66,10 +66,16 @@ class Shard:
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, asked: np.ndarray, mean_length: float):
         term, doc, n, lengths = terms(texts)
-        self.ids, self.asked = ids, asked
         place = np.minimum(np.searchsorted(asked, term), max(len(asked) - 1, 0))
         used = asked[place] == term if len(asked) else np.zeros(len(term), bool)
         place, doc, n = place[used], doc[used], n[used]
+        # Documents with the same common words, such as those of one language, share blocks, which keeps bounds low.
+        common = np.zeros(len(asked), np.int64)
+        common[np.argsort(-np.bincount(place, minlength=len(asked)), kind="stable")[:COMMON]] = 1 << np.arange(COMMON)[::-1][: len(asked)]
+        kind = np.zeros(len(ids), np.int64)
+        np.add.at(kind, doc, common[place])
+        near = np.argsort(kind, kind="stable")
+        self.ids, lengths, doc = ids[near], lengths[near], np.argsort(near)[doc]
         # Scores add up by ascending term in every shard, so that equal texts score equally.
         order = np.lexsort((place, doc))
         place, doc, n = place[order], doc[order], n[order]
