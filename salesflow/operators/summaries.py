@@ -293,10 +293,13 @@ SELECT product_sku, count(*) FILTER (WHERE is_returned) AS returns, count(invoic
 FROM standardized GROUP BY product_sku
 """
 
-RETURNS_BY_PRODUCT_EXEMPT_SQL = _CLEAN.replace(
+# Clean invoices when returned ones may carry a negative quantity.
+CLEAN_WITH_RETURNS_SQL = _CLEAN.replace(
     "WHERE quantity < 0 OR unit_price < 0",
     "WHERE (quantity < 0 AND NOT coalesce(is_returned, false)) OR unit_price < 0",
-) + """
+)
+
+RETURNS_BY_PRODUCT_EXEMPT_SQL = CLEAN_WITH_RETURNS_SQL + """
 SELECT product_sku, count(*) FILTER (WHERE is_returned) AS returns, count(invoice_id) AS total_orders,
        CASE WHEN count(invoice_id) > 0
             THEN (count(*) FILTER (WHERE is_returned)) / count(invoice_id) END AS return_rate

@@ -14,7 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.calendar import utc_date, utc_instant
+from salesflow.functions.calendar import utc_date, utc_instant, utc_month, utc_year
+from salesflow.operators.quality import clean_invoices_cte
 from salesflow.operators.summaries import SALES_BY_MONTH_SQL, TEST_AS_OF
 from salesflow.plans import jobs
 from salesflow.plans.inputs import raw_rows
@@ -60,6 +61,59 @@ def job_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_dated_summary(spark, layout, "sales_by_month").select("run_date", "year", "month", "monthly_sales", "avg_order_value")
 
 
+def restatements(clean: DataFrame, landed: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """Why each month's sales differ from those reported on the run date before.
+
+    ``clean`` has the clean invoices of all ``run_dates``, ``landed`` the
+    standardized rows with ``landed_at``. An invoice appears once, when it has
+    landed and is due, and may go once, when its number is repeated; between
+    these dates it is in every clean table. One row per invoice thus tells all.
+    """
+    dates = F.array(*(F.lit(date) for date in sorted(run_dates)))
+    stays = clean.groupBy("invoice_id").agg(
+        F.min("run_date").alias("first"), F.max("run_date").alias("last"),
+        F.first("invoice_ts").alias("invoice_ts"), F.first("invoice_total").alias("total"),
+    )
+    arrived = landed.groupBy("invoice_id").agg(F.min("landed_at").alias("landed_at"))
+    place = lambda name: F.array_position(dates, F.col(name)).cast("int")
+    date = lambda at: F.get(dates, at - 1)
+    known = F.unix_seconds("landed_at") < F.unix_date(date(place("first") - 1)).cast("long") * 86_400
+    event = lambda run_date, reason, change: F.struct(run_date.alias("run_date"), reason.alias("reason"), change.alias("change"))
+    came = F.when(place("first") > 1, event(F.col("first"), F.when(known, "due").otherwise("landed"), F.col("total")))
+    went = F.when(place("last") < F.size(dates), event(date(place("last") + 1), F.lit("repeated"), -F.col("total")))
+    events = stays.join(arrived, "invoice_id").select("invoice_ts", F.inline(F.array_compact(F.array(came, went))))
+    return events.groupBy("run_date", utc_year(F.col("invoice_ts")).alias("year"), utc_month(F.col("invoice_ts")).alias("month"), "reason").agg(
+        F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("change"), F.lit(0.0)).alias("sales_change"))
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why monthly sales changed from each quarter's report to the next."""
+    layout, landed = jobs.Layout(work_dir(spark, "sales_restatements")), raw_rows(spark, tables_dir)
+    run_dates = quarter_starts(landed)
+    if not run_dates:
+        run_dates = [dt.date(1970, 1, 1)]  # nothing landed: one empty report
+    backfill_job(spark, landed, layout, run_dates)
+    return restatements(spark.read.parquet(layout.clean), spark.read.parquet(layout.standardized), run_dates)
+
+
+def restatements_sql(earlier: str, later: str) -> str:
+    """DuckDB cross-check SQL: changes of monthly sales between two run dates."""
+
+    def clean(date: str) -> str:
+        seen = f"(SELECT * FROM invoice_raw WHERE landed_at < TIMESTAMPTZ '{date} 00:00:00+00')"
+        return "(" + clean_invoices_cte(f"{date} 00:00:00").replace("invoice_raw", seen) + "SELECT invoice_id, invoice_ts, invoice_total, landed_at FROM clean)"
+
+    return f"""
+    SELECT DATE '{later}' AS run_date, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, reason,
+           count(*) AS invoices, coalesce(sum(change), 0) AS sales_change
+    FROM (SELECT coalesce(b.invoice_ts, a.invoice_ts) AS ts, coalesce(b.invoice_total, -a.invoice_total) AS change,
+                 CASE WHEN b.invoice_id IS NULL THEN 'repeated'
+                      WHEN b.landed_at < TIMESTAMPTZ '{earlier} 00:00:00+00' THEN 'due' ELSE 'landed' END AS reason
+          FROM {clean(earlier)} a FULL JOIN {clean(later)} b ON a.invoice_id = b.invoice_id
+          WHERE a.invoice_id IS NULL OR b.invoice_id IS NULL)
+    GROUP BY ALL"""
+
+
 def sales_by_month_sql(run_date: str) -> str:
     """DuckDB cross-check SQL: sales by month as reported on one date."""
     seen = f"(SELECT * FROM invoice_raw WHERE landed_at < TIMESTAMPTZ '{run_date} 00:00:00+00')"

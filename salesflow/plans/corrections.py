@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import corrections, quality, versions
+from salesflow.operators import corrections, filling, quality, returns, versions
 from salesflow.plans import jobs
-from salesflow.plans.inputs import PUBLISHED_TABLE, raw_rows, report_as_of, standardized_rows
+from salesflow.plans.inputs import PUBLISHED_TABLE, clean_rows, raw_rows, report_as_of, standardized_rows
 from salesflow.schema import LANDING_COLUMNS, STANDARD_COLUMNS
 from salesflow.session import stage, work_dir
 from salesflow.sinks.files import overwrite_parquet, upsert_parquet
@@ -51,6 +51,28 @@ def withdraw_job(spark: SparkSession, rejected: DataFrame, published_path: str)
     return withdrawn.select("invoice_id", "reasons", "invoice_ts", "invoice_total")
 
 
+def fill_missing_job(spark: SparkSession, standardized_path: str) -> None:
+    """Replace the standardized table by one whose missing labels are filled where other rows tell them.
+
+    The rows are staged first. A run that stops while it replaces the table
+    leaves it incomplete; standardize again, then fill.
+    """
+    overwrite_parquet(stage(filling.fill_missing(spark.read.parquet(standardized_path)), "filled"), standardized_path)
+
+
+def job_fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardize, fill missing categories, descriptions and countries; return the written table."""
+    out = work_dir(spark, "job_fill_missing")
+    jobs.standardize_job(spark, raw_rows(spark, tables_dir), out)
+    fill_missing_job(spark, out)
+    return spark.read.parquet(out)
+
+
+def job_settle_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchases that returned units came from, and what was paid for them."""
+    return returns.settle_returns(clean_rows(spark, tables_dir, exempt_returned_quantity=True))
+
+
 def job_conform_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardize with one spelling per label and customer number; return the written table."""
     out = work_dir(spark, "job_conform_labels")
