@@ -1,12 +1,13 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
-Documents are indexed in shards of a few megabytes, and within them in small
-blocks that keep the largest contribution of every term. The sum of these bounds
-what any document of a block can score for a query. Blocks are scored from the
-highest bound down; the rest is skipped once its bounds are below the k best
-scores. A task indexes one shard after the other and carries the best scores on,
-so that later shards are mostly skipped. Word statistics are those of the whole
-corpus, so the best of all tasks are the best of all documents.
+Documents are indexed in shards of a few megabytes. A shard scores many queries
+at a time: terms that many of its documents have, by a product of two matrices
+of queries by terms and terms by documents; all others, from their posting
+lists. These scores are single precision. Documents that come within their
+rounding error of the k best so far are scored again in double precision. A
+task indexes one shard after the other and carries the best scores on, so that
+few documents of later shards are scored twice. Word statistics are those of
+the whole corpus, so the best of all tasks are the best of all documents.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from salesflow.llm import words
 from salesflow.session import stage
 
 K1, B = 1.2, 0.75
-SHARD_BYTES, QUERY_TERMS, BLOCK = 8 << 20, 2 << 20, 64
-TASKS_PER_CORE, COMMON = 3, 32
+SHARD_BYTES, QUERY_TERMS = 8 << 20, 2 << 20
+TASKS_PER_CORE = 3
+SCORES = 1 << 20  # scores held at a time
+COMMON = 32  # a term is common if one in so many documents has it
 Best = tuple[np.ndarray, np.ndarray]
 
 
@@ -62,79 +65,55 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 
 class Shard:
-    """An inverted index with block maxima, and the same postings by document."""
+    """The postings of some documents, by document and by term, and a matrix of those of common terms."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, asked: np.ndarray, mean_length: float):
         term, doc, n, lengths = terms(texts)
         place = np.minimum(np.searchsorted(asked, term), max(len(asked) - 1, 0))
         used = asked[place] == term if len(asked) else np.zeros(len(term), bool)
         place, doc, n = place[used], doc[used], n[used]
-        # Documents with the same common words, such as those of one language, share blocks, which keeps bounds low.
-        common = np.zeros(len(asked), np.int64)
-        common[np.argsort(-np.bincount(place, minlength=len(asked)), kind="stable")[:COMMON]] = 1 << np.arange(COMMON)[::-1][: len(asked)]
-        kind = np.zeros(len(ids), np.int64)
-        np.add.at(kind, doc, common[place])
-        near = np.argsort(kind, kind="stable")
-        self.ids, lengths, doc = ids[near], lengths[near], np.argsort(near)[doc]
         # Scores add up by ascending term in every shard, so that equal texts score equally.
         order = np.lexsort((place, doc))
         place, doc, n = place[order], doc[order], n[order]
         norm = K1 * (1 - B + B * lengths / max(mean_length, 1e-9))
         impact = n * (K1 + 1) / (n + norm[doc])
+        self.ids = ids
         self.by_doc = place, impact, np.searchsorted(doc, np.arange(len(ids) + 1))
         order = np.argsort(place, kind="stable")
         self.docs, self.impacts = doc[order], impact[order]
         self.starts = np.searchsorted(place[order], np.arange(len(asked) + 1))
-        key = place[order] * (len(ids) // BLOCK + 1) + self.docs // BLOCK
-        heads = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-        self.blocks = self.docs[heads] // BLOCK
-        self.maxima = np.maximum.reduceat(self.impacts, heads) if len(heads) else self.impacts
-        self.block_starts = np.searchsorted(place[order][heads], np.arange(len(asked) + 1))
+        common = np.flatnonzero(np.diff(self.starts) * COMMON > len(ids))
+        self.column = np.full(len(asked), -1)
+        self.column[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(ids)), np.float32)
+        dense = self.column[place] >= 0
+        self.matrix[self.column[place[dense]], doc[dense]] = impact[dense]
+        self.error = (len(common) + 8) * 2.0**-22  # relative, of a sum in single precision
         self.weights = np.zeros(len(asked))
 
-    def sums(self, starts: np.ndarray, where: np.ndarray, values: np.ndarray, query: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-        """For each document or block, the weighted values that the query's terms have there."""
-        n = starts[query + 1] - starts[query]
-        at = words.ragged(starts[query], n)
-        return np.bincount(where[at], values[at] * np.repeat(weights, n), minlength=size)
-
-    def score_blocks(self, blocks: np.ndarray, query: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The documents of the blocks and their scores."""
+    def estimate(self, query: np.ndarray, place: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
+        """Scores of all documents for ``count`` queries, given as the query, term and weight of each of their terms."""
+        column = self.column[place]
+        dense = column >= 0
+        asked = np.zeros((count, len(self.matrix)), np.float32)
+        asked[query[dense], column[dense]] = weight[dense]
+        scores = asked @ self.matrix
+        query, place, weight = query[~dense], place[~dense], weight[~dense]
+        n = self.starts[place + 1] - self.starts[place]
+        at = words.ragged(self.starts[place], n)
+        cell = np.repeat(query * len(self.ids), n) + self.docs[at]
+        scores += np.bincount(cell, np.repeat(weight, n) * self.impacts[at], minlength=scores.size).reshape(scores.shape)
+        return scores
+
+    def score(self, docs: np.ndarray, query: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Exact scores of some documents for one query."""
         place, impact, starts = self.by_doc
-        docs = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        docs = docs[docs < len(self.ids)]
         n = starts[docs + 1] - starts[docs]
         at = words.ragged(starts[docs], n)
         self.weights[query] = weights
         scores = np.bincount(np.repeat(np.arange(len(docs)), n), self.weights[place[at]] * impact[at], minlength=len(docs))
         self.weights[query] = 0
-        return docs, scores
-
-    def search(self, own: int, query: np.ndarray, weights: np.ndarray, k: int, before: Best) -> Best:
-        """The ``k`` best ids and scores of ``before`` and of the documents other than ``own`` that share a term."""
-        count = len(self.ids) // BLOCK + 1
-        bounds = self.sums(self.block_starts, self.blocks, self.maxima, query, weights, count)
-        order = np.argsort(-bounds, kind="stable")
-        best, done, step = before, 0, 2
-        while done < count and bounds[order[done]] > 0:
-            floor = best[1][-1] * (1 - 1e-9) if len(best[1]) == k else 0.0
-            left = int((bounds[order[done:]] >= floor).sum())
-            if not left:
-                break
-            if 8 * left > count and done:  # cheaper term by term
-                docs = np.arange(len(self.ids))
-                found, done, best = self.sums(self.starts, self.docs, self.impacts, query, weights, len(docs)), count, before
-            else:
-                docs, found = self.score_blocks(order[done : done + min(step, left)], query, weights)
-                done, step = done + min(step, left), 2 * step
-            real = (found > 0) & (self.ids[docs] != own)
-            ids, scores = np.concatenate([best[0], self.ids[docs[real]]]), np.concatenate([best[1], found[real]])
-            if len(ids) > k:
-                near = scores >= np.partition(scores, -k)[-k]
-                ids, scores = ids[near], scores[near]
-            top = np.lexsort((ids, -scores))[:k]
-            best = ids[top], scores[top]
-        return best
+        return scores
 
 
 class Queries:
@@ -147,15 +126,37 @@ class Queries:
         weight = np.concatenate([b["weights"].flatten().to_numpy() for b in batches])
         lengths = np.concatenate([b["terms"].value_lengths().to_numpy() for b in batches])
         self.terms, place = np.unique(term, return_inverse=True)
-        order = np.lexsort((place, np.repeat(np.arange(len(lengths)), lengths)))
-        self.places, self.weights = place[order], weight[order]
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        order = np.lexsort((place, owner))
+        self.owners, self.places, self.weights = owner, place[order], weight[order]
         self.starts = np.concatenate([[0], np.cumsum(lengths)])
         self.best: list[Best] = [(np.zeros(0, np.int64), np.zeros(0))] * len(self.ids)
+        self.floors = np.zeros(len(self.ids))
 
     def search(self, shard: Shard, k: int) -> None:
-        for i, own in enumerate(self.ids.tolist()):
-            at = slice(self.starts[i], self.starts[i + 1])
-            self.best[i] = shard.search(own, self.places[at], self.weights[at], k, self.best[i])
+        """Take the shard's documents among the ``k`` best of each query, except its own."""
+        step = max(SCORES // max(len(shard.ids), 1), 1)
+        for first in range(0, len(self.ids), step):
+            last = min(first + step, len(self.ids))
+            at = slice(self.starts[first], self.starts[last])
+            scores = shard.estimate(self.owners[at] - first, self.places[at], self.weights[at], last - first)
+            near = (scores > 0) & (scores >= (self.floors[first:last] * (1 - shard.error))[:, None])
+            for i in np.flatnonzero(near.any(axis=1)):
+                self.improve(first + i, shard, np.flatnonzero(near[i]), scores[i], k)
+
+    def improve(self, i: int, shard: Shard, docs: np.ndarray, scores: np.ndarray, k: int) -> None:
+        """Add the best of ``docs``, by their estimated ``scores``, to those of query ``i``."""
+        docs = docs[shard.ids[docs] != self.ids[i]]
+        if len(docs) > k:
+            found = scores[docs]
+            docs = docs[found >= np.partition(found, -k)[-k] * (1 - 2 * shard.error)]
+        at = slice(self.starts[i], self.starts[i + 1])
+        ids = np.concatenate([self.best[i][0], shard.ids[docs]])
+        exact = np.concatenate([self.best[i][1], shard.score(docs, self.places[at], self.weights[at])])
+        top = np.lexsort((ids, -exact))[:k]
+        self.best[i] = ids[top], exact[top]
+        if len(top) == k:
+            self.floors[i] = exact[top[-1]]
 
     def found(self) -> pa.RecordBatch:
         ids, scores = (np.concatenate(c) for c in zip(*self.best, strict=True))
