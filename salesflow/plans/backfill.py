@@ -9,18 +9,19 @@ thus run in any order, and again after a correction.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.calendar import utc_date, utc_instant, utc_month, utc_year
+from salesflow.operators import quality
 from salesflow.operators.quality import clean_invoices_cte
 from salesflow.operators.summaries import SALES_BY_MONTH_SQL, TEST_AS_OF
 from salesflow.plans import jobs
 from salesflow.plans.inputs import raw_rows
 from salesflow.schema import LANDING_COLUMNS
-from salesflow.session import work_dir
+from salesflow.session import stage, work_dir
 from salesflow.sinks.files import run_date_path
 
 
@@ -30,22 +31,38 @@ def quarter_starts(landed: DataFrame) -> list[dt.date]:
     return [r[0] for r in landed.select(following.alias("run_date")).distinct().orderBy("run_date").collect()]
 
 
-def backfill_job(spark: SparkSession, landed: DataFrame, layout: jobs.Layout, run_dates: Iterable[dt.date]) -> dict[dt.date, dict[str, int]]:
-    """Validate and summarize what had landed by each run date; returns rows per output.
+def repeated_since(landed: DataFrame) -> DataFrame:
+    """Each repeated ``InvoiceNo`` (NULL included) and when its second row landed, ``repeated_at``."""
+    in_time = Window.partitionBy("InvoiceNo").orderBy("landed_at")
+    second = landed.select("InvoiceNo", "landed_at", F.row_number().over(in_time).alias("place")).where("place = 2")
+    return second.select("InvoiceNo", F.col("landed_at").alias("repeated_at"))
+
+
+def validate_dates(spark: SparkSession, landed: DataFrame, layout: jobs.Layout, run_dates: Iterable[dt.date]) -> Iterator[tuple[dt.date, str, dict[str, int]]]:
+    """Validate what had landed by each run date; yields the date, its clean table and rows per output.
 
     Rows are standardized once for all dates: how a row is read does not
-    depend on the date.
+    depend on the date. They also carry the time since when their invoice
+    number is repeated, so that no date has to compare rows with each other.
     """
-    jobs.standardize_job(spark, landed, layout.standardized, keep=LANDING_COLUMNS)
-    standardized = spark.read.parquet(layout.standardized)
-    counts = {}
+    repeated = stage(repeated_since(landed), "repeated")
+    dated = landed.join(repeated.where("InvoiceNo is not null"), "InvoiceNo", "left")
+    jobs.standardize_job(spark, dated, layout.standardized, keep=[*LANDING_COLUMNS, "repeated_at"])
+    standardized, rules = spark.read.parquet(layout.standardized), quality.invoice_rules()
     for date in run_dates:
-        as_of = f"{date} 00:00:00"
-        clean = run_date_path(layout.clean, str(date))
-        seen = standardized.where(F.col("landed_at") < utc_instant(as_of))
-        counts[date] = jobs.validate_rows(spark, seen, clean, layout.quarantine, as_of, str(date))
-        counts[date] |= jobs.aggregate_job(spark, clean, run_date_path(layout.gold("").rstrip("/"), str(date)))
-    return counts
+        start, clean_path = utc_instant(f"{date} 00:00:00"), run_date_path(layout.clean, str(date))
+        flagged = quality.flag_rows(standardized.where(F.col("landed_at") < start), start, rules)
+        once = F.col("repeated_at").isNull() | (F.col("repeated_at") >= start)
+        clean = flagged.where(F.col("invoice_id").isNotNull() & ~F.col("row_reject") & once)
+        keys = repeated.where(F.col("repeated_at") < start).select(F.col("InvoiceNo").alias("invoice_id"))
+        yield date, clean_path, jobs.store_validated(spark, flagged, keys, clean, clean_path, layout.quarantine, str(date), rules)
+
+
+def backfill_job(spark: SparkSession, landed: DataFrame, layout: jobs.Layout, run_dates: Iterable[dt.date]) -> dict[dt.date, dict[str, int]]:
+    """Validate and summarize what had landed by each run date; returns rows per output."""
+    gold = layout.gold("").rstrip("/")
+    validated = validate_dates(spark, landed, layout, run_dates)
+    return {date: rows | jobs.aggregate_job(spark, clean, run_date_path(gold, str(date))) for date, clean, rows in validated}
 
 
 def read_dated_summary(spark: SparkSession, layout: jobs.Layout, table: str) -> DataFrame:

@@ -95,12 +95,27 @@ def validate_rows(
     run_date = run_date or run_date_of(as_of)
     flagged = quality.flag_rows(standardized.select(*STANDARD_COLUMNS), as_of, rules)
     stats = quality.key_stats(flagged, rules)
+    clean = quality.clean_rows(flagged, stats)
+    return store_validated(spark, flagged, quality.duplicate_keys(stats), clean, clean_path, quarantine_root, run_date, rules)
+
+
+def store_validated(
+    spark: SparkSession,
+    flagged: DataFrame,
+    repeated: DataFrame,
+    clean: DataFrame,
+    clean_path: str,
+    quarantine_root: str,
+    run_date: str,
+    rules: Sequence[quality.Rule],
+) -> dict[str, int]:
+    """Write the quarantine sets, of which ``repeated`` is the one of repeated keys, then the clean table."""
     row_hits = quality.violations(flagged, quality.row_rules(rules))
-    key_sets = {r.name: quality.duplicate_keys(stats) for r in rules if r.key_level}
+    key_sets = {r.name: repeated for r in rules if r.key_level}
     counts = write_quarantine(
         spark, row_hits, key_sets, quarantine_root, run_date, [r.name for r in rules], STANDARD_SCHEMA
     )
-    overwrite_parquet(quality.clean_rows(flagged, stats).select(*STANDARD_COLUMNS), clean_path)
+    overwrite_parquet(clean.select(*STANDARD_COLUMNS), clean_path)
     return {"clean": spark.read.parquet(clean_path).count(), **counts}
 
 
