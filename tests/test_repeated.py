@@ -32,6 +32,7 @@ def _violations(std):
 
 
 CASES = {
+    "violations": (lambda raw: _violations(standardize(raw)), 62),
     "clean": (lambda raw: quality.validate(standardize(raw), AS_OF), 270),
 }
 
