@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.calendar import utc_date
 from salesflow.operators.quality import hit_column
+from salesflow.operators.repeated import perhaps_with_keys
 from salesflow.schema import CODED_FEED_COLUMNS, CONVERTED_COLUMNS, FEED_COLUMNS, STANDARD_COLUMNS
 
 
@@ -22,16 +23,12 @@ def duplicate_invoice_keys(std_with_files: DataFrame) -> DataFrame:
     """Invoice ids on two or more rows (NULL is one value): copies, distinct
     versions over the 18 standardized columns, and distinct landed files.
 
-    A narrow per-key count finds the repeated ids first; only their rows (and
-    rows without an id) reach the two distinct counts, whose plan expands
-    each row once per distinct aggregate.
+    A narrow count finds the repeated ids first; only rows that may have one
+    reach the two distinct counts, whose plan expands each row once per
+    distinct aggregate.
     """
-    repeated = (
-        std_with_files.groupBy("invoice_id").count().where(F.col("count") > 1).select("invoice_id")
-    )
-    candidates = std_with_files.where(F.col("invoice_id").isNull()).unionByName(
-        std_with_files.join(repeated, "invoice_id", "left_semi")
-    )
+    repeated = std_with_files.groupBy("invoice_id").count().where(F.col("count") > 1).select("invoice_id")
+    candidates = perhaps_with_keys(std_with_files, ["invoice_id"], repeated)
     return (
         candidates.groupBy("invoice_id")
         .agg(
