@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.calendar import utc_date
 from salesflow.operators.quality import hit_column
-from salesflow.operators.repeated import perhaps_with_keys
+from salesflow.operators.repeated import perhaps_with_keys, repeated_values
 from salesflow.schema import CODED_FEED_COLUMNS, CONVERTED_COLUMNS, FEED_COLUMNS, STANDARD_COLUMNS
 
 
@@ -41,9 +41,14 @@ def duplicate_invoice_keys(std_with_files: DataFrame) -> DataFrame:
 
 
 def repeated_feed_rows(raw: DataFrame) -> DataFrame:
-    """Feed contents (17 columns, NULL equal to NULL) found on two or more rows."""
+    """Feed contents (17 columns, NULL equal to NULL) found on two or more rows.
+
+    Rows are compared in full only if another row has the same hash.
+    """
+    hashed = raw.withColumn("value_hash", F.xxhash64(*FEED_COLUMNS))
+    candidates = perhaps_with_keys(hashed, ["value_hash"], repeated_values(raw, FEED_COLUMNS))
     return (
-        raw.groupBy(*FEED_COLUMNS)
+        candidates.groupBy(*FEED_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct("source_file").alias("files"),

@@ -35,6 +35,7 @@ CASES = {
     "violations": (lambda raw: _violations(standardize(raw)), 62),
     "clean": (lambda raw: quality.validate(standardize(raw), AS_OF), 270),
     "repeated ids": (lambda raw: profiling.duplicate_invoice_keys(standardize(raw, keep=LANDING_COLUMNS)), 31),
+    "repeated rows": (profiling.repeated_feed_rows, 31),
 }
 
 
