@@ -5,7 +5,8 @@ A resent or corrected invoice lands again in a later file. Versions are told
 apart by landing time. Per-invoice statistics are aggregates, so an invoice
 that lands in many files costs a few counters, and rows meet them through
 equi-joins on the invoice id (skewed ids are split by adaptive skew-join
-handling). History windows run over distinct (invoice, landing) pairs,
+handling). An invoice that landed on one row only has one version, so its row is
+neither shuffled nor joined. History windows run over distinct (invoice, landing) pairs,
 which are bounded by the number of landed files per invoice.
 """
 
@@ -15,9 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.calendar import utc_month_start
+from salesflow.operators.repeated import perhaps_with_keys, without_keys
 from salesflow.schema import STANDARD_COLUMNS
 
 
+def _landed_once_or_more(std_with_landing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with an id: those that surely are their invoice's only one, and all others."""
+    keyed = std_with_landing.where(F.col("invoice_id").isNotNull())
+    repeated = keyed.groupBy("invoice_id").count().where("count > 1").select("invoice_id")
+    once = without_keys(keyed, ["invoice_id"], repeated).where(F.col("landed_at").isNotNull())
+    return once, perhaps_with_keys(keyed, ["invoice_id"], repeated)
+
+
 def latest_invoice_version(std_with_landing: DataFrame) -> DataFrame:
     """Distinct rows of each invoice's latest landing, with its number of landings."""
     keyed = std_with_landing.where(F.col("invoice_id").isNotNull())
@@ -34,14 +44,15 @@ def latest_invoice_version(std_with_landing: DataFrame) -> DataFrame:
 
 def invoice_version_history(std_with_landing: DataFrame) -> DataFrame:
     """Every distinct landed version with ``valid_from``/``valid_to`` and ``is_current``."""
-    keyed = std_with_landing.where(F.col("invoice_id").isNotNull())
+    once, keyed = _landed_once_or_more(std_with_landing)
     landings = keyed.select("invoice_id", "landed_at").distinct()
     w = Window.partitionBy("invoice_id").orderBy("landed_at")
     intervals = landings.select(
         "invoice_id", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(w).alias("valid_to")
     )
     versions = keyed.select(*STANDARD_COLUMNS, F.col("landed_at").alias("valid_from")).distinct()
-    return versions.join(intervals, ["invoice_id", "valid_from"]).select(
+    only = once.select(*STANDARD_COLUMNS, F.col("landed_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    return only.unionByName(versions.join(intervals, ["invoice_id", "valid_from"])).select(
         *STANDARD_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
     )
 
