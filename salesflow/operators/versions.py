@@ -30,16 +30,14 @@ def _landed_once_or_more(std_with_landing: DataFrame) -> tuple[DataFrame, DataFr
 
 def latest_invoice_version(std_with_landing: DataFrame) -> DataFrame:
     """Distinct rows of each invoice's latest landing, with its number of landings."""
-    keyed = std_with_landing.where(F.col("invoice_id").isNotNull())
+    once, keyed = _landed_once_or_more(std_with_landing)
     stats = keyed.groupBy("invoice_id").agg(
         F.max("landed_at").alias("latest"), F.countDistinct("landed_at").alias("versions")
     )
     distinct_rows = keyed.select(*STANDARD_COLUMNS, "landed_at").distinct()
-    return (
-        distinct_rows.join(stats, "invoice_id")
-        .where(F.col("landed_at") == F.col("latest"))
-        .select(*STANDARD_COLUMNS, "landed_at", "versions")
-    )
+    latest = distinct_rows.join(stats, "invoice_id").where(F.col("landed_at") == F.col("latest"))
+    columns = [*STANDARD_COLUMNS, "landed_at", "versions"]
+    return once.withColumn("versions", F.lit(1).cast("long")).select(*columns).unionByName(latest.select(*columns))
 
 
 def invoice_version_history(std_with_landing: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ CASES = {
     "clean": (lambda raw: quality.validate(standardize(raw), AS_OF), 270),
     "repeated ids": (lambda raw: profiling.duplicate_invoice_keys(standardize(raw, keep=LANDING_COLUMNS)), 31),
     "repeated rows": (profiling.repeated_feed_rows, 31),
+    "latest versions": (lambda raw: versions.latest_invoice_version(standardize(raw, keep=LANDING_COLUMNS)), 300),
     "version history": (lambda raw: versions.invoice_version_history(standardize(raw, keep=LANDING_COLUMNS)), 330),
 }
 
