@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.parsing import PRIORITY_CODES, RETURN_FLAGS
 from salesflow.operators.profiling import canonical_text, label_variants
 from salesflow.operators.quality import REJECTED_INVOICE_KEYS_SQL, flag_rows
+from salesflow.operators.repeated import perhaps_with_keys
 from salesflow.operators.standardize import STANDARDIZED_INVOICES_SQL
 from salesflow.schema import STANDARD_COLUMNS
 
@@ -68,7 +69,8 @@ def recoverable_duplicates(std_with_landing: DataFrame, as_of) -> DataFrame:
         .where("copies > 1")
         .select("invoice_id", "latest")
     )
-    last = keyed.join(repeated, "invoice_id").where(F.col("landed_at").eqNullSafe(F.col("latest"))).select(*STANDARD_COLUMNS).distinct()
+    candidates = perhaps_with_keys(keyed, ["invoice_id"], repeated.select("invoice_id"))
+    last = candidates.join(repeated, "invoice_id").where(F.col("landed_at").eqNullSafe(F.col("latest"))).select(*STANDARD_COLUMNS).distinct()
     only = last.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("versions"), F.first(F.struct(*STANDARD_COLUMNS)).alias("invoice"))
     return flag_rows(only.where("versions = 1").select("invoice.*"), as_of).where(~F.col("row_reject")).select(*STANDARD_COLUMNS)
 

@@ -38,6 +38,7 @@ CASES = {
     "repeated rows": (profiling.repeated_feed_rows, 31),
     "latest versions": (lambda raw: versions.latest_invoice_version(standardize(raw, keep=LANDING_COLUMNS)), 300),
     "version history": (lambda raw: versions.invoice_version_history(standardize(raw, keep=LANDING_COLUMNS)), 330),
+    "recovered": (lambda raw: corrections.recoverable_duplicates(standardize(raw, keep=LANDING_COLUMNS), AS_OF), 30),
 }
 
 
