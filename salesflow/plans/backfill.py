@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.calendar import utc_date, utc_instant, utc_month, utc_year
 from salesflow.operators import quality
 from salesflow.operators.quality import clean_invoices_cte
+from salesflow.operators.repeated import perhaps_with_keys, without_keys
 from salesflow.operators.summaries import SALES_BY_MONTH_SQL, TEST_AS_OF
 from salesflow.plans import jobs
 from salesflow.plans.inputs import raw_rows
@@ -46,7 +47,10 @@ def validate_dates(spark: SparkSession, landed: DataFrame, layout: jobs.Layout,
     number is repeated, so that no date has to compare rows with each other.
     """
     repeated = stage(repeated_since(landed), "repeated")
-    dated = landed.join(repeated.where("InvoiceNo is not null"), "InvoiceNo", "left")
+    numbered = repeated.where("InvoiceNo is not null")
+    numbers = numbered.select("InvoiceNo")
+    once = without_keys(landed, ["InvoiceNo"], numbers).withColumn("repeated_at", F.lit(None).cast(repeated.schema["repeated_at"].dataType))
+    dated = once.unionByName(perhaps_with_keys(landed, ["InvoiceNo"], numbers).join(numbered, "InvoiceNo", "left"))
     jobs.standardize_job(spark, dated, layout.standardized, keep=[*LANDING_COLUMNS, "repeated_at"])
     standardized, rules = spark.read.parquet(layout.standardized), quality.invoice_rules()
     for date in run_dates:
