@@ -88,8 +88,7 @@ def refresh_job(spark: SparkSession, landed: DataFrame, tables: CurrentTables, a
 
     keys = arrived.select("invoice_id").distinct()
     places = stage(seen.select("invoice_id", MONTH).join(keys, "invoice_id", "left_semi").groupBy("invoice_id", MONTH).count(), "changed-invoices")
-    once = places.groupBy("invoice_id").agg(F.sum("count").alias("rows")).where("rows = 1")
-    added = quality.flag_rows(arrived, as_of).where(~F.col("row_reject")).join(once, "invoice_id", "left_semi")
+    added = quality.clean_rows(quality.flag_rows(arrived, as_of), places.groupBy("invoice_id").agg(F.sum("count").alias("rows")))
     months = sorted(r[0] for r in places.select(MONTH).distinct().collect())  # bounded by the calendar
     if months or not done:
         _replace_months(spark, added.select(*STANDARD_COLUMNS, MONTH), places, tables, months or ["none"], first=not done)
