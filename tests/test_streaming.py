@@ -89,6 +89,16 @@ def test_sales_by_month_counts_late_rows(spark, scratch, landing):
     assert sorted((r.year, r.month) for r in closed) == [(2024, 1), (2024, 2), (2024, 3)]
 
 
+def test_monthly_state_has_few_partitions(spark, scratch, landing):
+    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    before = spark.conf.get(jobs.PARTITIONS)
+    _land(landing, {row[-2] for row in golden_rows()})
+    jobs.sales_by_month_stream(_stream(spark, landing), log, ckpt).awaitTermination()
+    partitions = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(partitions) == jobs.MONTH_PARTITIONS < int(before)
+    assert spark.conf.get(jobs.PARTITIONS) == before
+
+
 def test_each_month_is_emitted_once_when_it_closes(spark, scratch, landing):
     # Made-up files of one row each: (landing day, invoice date). March 7 and later lie past the close of January and February.
     files = [("2024-01-20", "2024-01-10"), ("2024-02-05", "2024-01-31"), ("2024-02-09", "2024-02-01"), ("2024-02-20", "2024-01-05"), ("2024-03-09", "2024-03-01"), ("2024-03-10", "2024-02-02")]
