@@ -8,12 +8,15 @@ after each context sum to exactly one. The pairs lie in a table partitioned by
 a hash of the context, where a text's pairs meet their counts. The most
 frequent words are known to every task: pairs of two of them are looked up at
 once, and their other pairs are dealt by a hash of the pair, so that no part
-of the table holds all pairs of a common word.
+of the table holds all pairs of a common word. The texts are read once for each
+share of the table's parts, so that only the pairs of one share are on disk at
+a time, besides the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +30,7 @@ from salesflow.session import stage
 
 FREQUENT = 2_048
 BUCKET_WORDS = 500_000
+SHARES = 2
 LIST = 256
 DISCOUNTED = 5
 END = np.uint64(0x5EED)
@@ -162,7 +166,7 @@ def backoff_weights(taken: np.ndarray, chances: np.ndarray, unseen: float) -> tu
     return np.log10(np.where(full, 1e-6, taken) / np.maximum(1 - chances, unseen)), np.where(full, 1 - 1e-6, 1.0)
 
 
-def score_texts(documents: DataFrame, training: Column, most: int = FREQUENT) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, most: int = FREQUENT, shares: int = SHARES) -> DataFrame:
     """log10 probabilities of all texts under a model of those for which ``training`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
@@ -170,7 +174,7 @@ def score_texts(documents: DataFrame, training: Column, most: int = FREQUENT) ->
     to each count) and ``score``. All words not seen in training are one
     outcome, in both scores. NULL and empty texts are an end alone. Rows that
     repeat a ``doc_id`` are summed into one; rows without it are left out.
-    Other columns are not read.
+    Other columns are not read. More ``shares`` take less disk and more time.
     """
     spark = documents.sparkSession
     documents = documents.filter("doc_id is not null")
@@ -206,7 +210,7 @@ def score_texts(documents: DataFrame, training: Column, most: int = FREQUENT) ->
     model = spark.sparkContext.broadcast((hashes, followed, np.log10(chance(followed)), back, scale, gains))
     floor = np.log10(total + distinct + 1)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
         known, counts, chances, back, _, gains = model.value
         for batch in words.slices(batches, "text", 4 * words.SLICE_BYTES):
             hashes, starts = tokens(batch["text"])
@@ -215,10 +219,6 @@ def score_texts(documents: DataFrame, training: Column, most: int = FREQUENT) ->
             end = frequent(np.array([END]), known)
             before = np.concatenate([np.where(counts[end] > 0, end, -1), places[:-1]])
             common, after = places >= 0, before >= 0
-            value = np.where(after, back[before], 0.0) + np.where(common, chances[places], 0.0)
-            value[common & after] += gains[before[common & after], places[common & after]]
-            base = np.where(common, np.log10(counts[places] + 1.0) - floor, 0.0)
-            sums = [np.add.reduceat(x, starts[:-1]) for x in (common.astype(np.int64), base, value)]
             ids = batch["doc_id"].to_numpy()
             owner = np.repeat(ids, np.diff(starts))
             # A rare word is looked up with the word after it. A frequent one is not (0), only its pairs with rare words.
@@ -226,10 +226,18 @@ def score_texts(documents: DataFrame, training: Column, most: int = FREQUENT) ->
             first = np.concatenate([hashes[rare], np.append(END, hashes)[led]])
             second = np.concatenate([np.append(hashes, END)[rare + 1], hashes[led]])
             pair, place = words.combine(first, second), np.repeat([-1, 0], [len(rare), len(led)])
-            looked_up = dealt(bucket_of(first, place, pair, buckets), NAMES[1:4], [np.where(place < 0, first, 0).view(np.int64), owner[np.concatenate([rare, led])], pair.view(np.int64)])
+            bucket = bucket_of(first, place, pair, buckets)
+            now = np.flatnonzero(bucket % shares == share)
+            looked_up = dealt(bucket[now], NAMES[1:4], [np.where(place < 0, first, 0).view(np.int64)[now], owner[np.concatenate([rare, led])[now]], pair.view(np.int64)[now]])
             nothing = lambda kind: pa.nulls(looked_up.num_rows, pa.list_(kind))
-            one = lambda x: words.lists(x, np.array([0, len(x)]))
             yield pa.RecordBatch.from_arrays([*looked_up.columns, nothing(pa.int64()), nothing(pa.float64()), nothing(pa.float64())], NAMES)
+            if share:
+                continue
+            value = np.where(after, back[before], 0.0) + np.where(common, chances[places], 0.0)
+            value[common & after] += gains[before[common & after], places[common & after]]
+            base = np.where(common, np.log10(counts[places] + 1.0) - floor, 0.0)
+            sums = [np.add.reduceat(x, starts[:-1]) for x in (common.astype(np.int64), base, value)]
+            one = lambda x: words.lists(x, np.array([0, len(x)]))
             yield pa.RecordBatch.from_arrays([pa.array([int(ids[0]) % buckets], pa.int32()), one(np.diff(starts)), one(ids), one(np.zeros(0, np.int64)), one(sums[0]), one(sums[1]), one(sums[2])], NAMES)
 
     def look_up(texts: pa.Table, pairs: pa.Table) -> pa.Table:
@@ -268,9 +276,16 @@ def score_texts(documents: DataFrame, training: Column, most: int = FREQUENT) ->
         columns = [(ids, flat(direct, "docs")), (np.zeros(len(ids), np.int64), flat(direct, "words")), (total_of(n > 0).astype(np.int64), flat(direct, "known")), (total_of(np.where(rare, np.log10(n + 1.0) - floor, 0.0)), flat(direct, "base")), (total_of(value), flat(direct, "value"))]
         return pa.table([np.concatenate(c) for c in columns], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    occurrences = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, "bucket int, words array<long>, docs array<long>, pairs array<long>, known array<long>, base array<double>, value array<double>")
-    partial = occurrences.groupBy("bucket").cogroup(pairs.filter("bucket >= 0").groupBy("bucket")).applyInArrow(look_up, PARTIAL)
-    sums = partial.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    def summed(partial: DataFrame) -> DataFrame:
+        return partial.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+
+    def scores(share: int) -> DataFrame:
+        occurrences = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: split(batches, share), "bucket int, words array<long>, docs array<long>, pairs array<long>, known array<long>, base array<double>, value array<double>")
+        part = pairs.filter((F.col("bucket") >= 0) & (F.col("bucket") % shares == share))
+        return summed(occurrences.groupBy("bucket").cogroup(part.groupBy("bucket")).applyInArrow(look_up, PARTIAL))
+
+    # Each share is stored before the next one begins, which frees the disk that its pairs took.
+    sums = summed(reduce(DataFrame.unionByName, [stage(scores(share), "text-scores") for share in range(shares)]))
     return sums.filter("n_tokens > 0").withColumn("train_tokens", F.lit(total).cast("long"))
 
 

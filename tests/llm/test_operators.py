@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from salesflow.llm import backoff, extraction, jaccard, mixing, neighbours, packing, repeats, search, sharding, toxicity
+from salesflow.session import stage
 
 SCHEMA = "doc_id long, text string, source string, size string, Shard string, kept string"
 BASE = " ".join(f"w{i}" for i in range(60))
@@ -202,6 +203,19 @@ def test_backoff_counts_all_pairs(spark, most):
         assert row.base_score == pytest.approx(sum(math.log10((single[w] + 1) / (total + len(single) + 1)) for w in split(text)))
 
 
+def test_backoff_holds_one_share_of_the_pairs_at_a_time(spark, monkeypatch):
+    # Made-up texts of rare words. Each share must be stored, which frees its shuffle files, before the next one.
+    frame = spark.createDataFrame([(i, f"x{i} y{i} a x{i % 7} b") for i in range(50)], "doc_id long, text string")
+    stored = []
+    monkeypatch.setattr(backoff, "stage", lambda df, name: stored.append(name) or stage(df, name))
+    whole, parts = (by_id(backoff.score_texts(frame, frame["doc_id"] < 40, 2, shares)) for shares in (1, 3))
+    assert stored.count("text-scores") == 4
+    assert whole.keys() == parts.keys() == set(range(50))
+    for i, row in whole.items():
+        assert (parts[i].n_tokens, parts[i].n_known) == (row.n_tokens, row.n_known)
+        assert (parts[i].score, parts[i].base_score) == pytest.approx((row.score, row.base_score))
+
+
 def test_anchors_do_not_depend_on_the_step(monkeypatch):
     import numpy as np
 
