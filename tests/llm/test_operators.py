@@ -216,6 +216,21 @@ def test_backoff_holds_one_share_of_the_pairs_at_a_time(spark, monkeypatch):
         assert (parts[i].score, parts[i].base_score) == pytest.approx((row.score, row.base_score))
 
 
+def test_shingles_are_made_from_small_batches(documents, monkeypatch):
+    sizes = []
+
+    def recorded(df, name, conf=None):
+        sizes.append((name, (conf or {}).get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return stage(df, name, conf)
+
+    monkeypatch.setattr(jaccard, "stage", recorded)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = documents.sparkSession.conf.get(key)
+    jaccard.link_documents(documents).count()
+    assert {("incidence", "1000"), ("shingle-sets", "1000")} <= set(sizes)
+    assert documents.sparkSession.conf.get(key) == before
+
+
 def test_anchors_do_not_depend_on_the_step(monkeypatch):
     import numpy as np
 
